@@ -6,6 +6,8 @@ from reelmerge.functions.text import (
     decimal_text,
     null_if_marker,
     relation_code,
+    PRINCIPAL,
+    KNOWN_FOR,
     split_list,
     strip_space,
     drop_trailing_cr,

@@ -95,33 +95,26 @@ def with_load_position(lines: DataFrame) -> DataFrame:
 
     Numbering is done by offsets, not by a global sort: lines are counted per
     file (a partial aggregate), files get running offsets within their dump,
-    dumps get running offsets over the feed (a bounded number of rows), and
-    each line adds its rank within its file.  Line numbers are dense within a
-    file, so the rank is ``line_no - 1``; if a file has gaps, ranks come from
-    a window over that file instead.
+    dumps get running offsets over the feed, and each line adds its place in
+    its file.  The windows run over one row per file or per dump, a number
+    that grows with the dump count, not with the data.  A feed table holds
+    every physical line of a file, so data lines of a file are numbered
+    ``2..n`` without gaps and a line's place is ``line_no - 1``.
     """
-    per_file = (lines.groupBy("dump_at", "file_name")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("last_no")))
+    per_file = lines.groupBy("dump_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
     per_dump = per_file.groupBy("dump_at").agg(F.sum("n").alias("dump_n"))
     before = Window.orderBy("dump_at").rowsBetween(Window.unboundedPreceding, -1)
-    dump_offsets = per_dump.select("dump_at", F.coalesce(F.sum("dump_n").over(before), F.lit(0)).alias("dump_offset"))
+    dump_offsets = per_dump.select(
+        "dump_at", F.coalesce(F.sum("dump_n").over(before), F.lit(0)).alias("dump_offset"))
     in_dump = Window.partitionBy("dump_at").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     file_offsets = (per_file
-                    .select("dump_at", "file_name", "n", "last_no",
+                    .select("dump_at", "file_name",
                             F.coalesce(F.sum("n").over(in_dump), F.lit(0)).alias("file_offset"))
                     .join(dump_offsets, "dump_at")
-                    .select("file_name", (F.col("dump_offset") + F.col("file_offset")).alias("offset"),
-                            (F.col("n") == F.col("last_no") - 1).alias("dense")))
-    dense = file_offsets.filter(~F.col("dense")).limit(1).count() == 0
-    if dense:
-        rank = F.col("line_no") - 1
-        ranked = lines
-    else:
-        ranked = lines.withColumn("_rank", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")))
-        rank = F.col("_rank")
-    return (ranked.join(file_offsets.select("file_name", "offset"), "file_name")
-            .withColumn("ord", (F.col("offset") + rank).cast("bigint"))
-            .drop("offset", "_rank"))
+                    .select("file_name", (F.col("dump_offset") + F.col("file_offset")).alias("offset")))
+    return (lines.join(file_offsets, "file_name")
+            .withColumn("ord", (F.col("offset") + F.col("line_no") - 1).cast("bigint"))
+            .drop("offset"))
 
 
 def _typed(raw: Column, kind: str) -> tuple[Column, Column | None]:
@@ -164,7 +157,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     reason = (F.when(F.size(fields) < layout.width, F.lit("short_line"))
               .when(key.isNull(), F.lit("null_key"))
               .when(~parses, F.lit("bad_value")))
-    return split.select(*LINE_COLUMNS, "text", *values, reason.alias("reason"))
+    extra = [c for c in lines.columns if c not in LINE_COLUMNS and c != "text"]
+    return split.select(*LINE_COLUMNS, *extra, "text", *values, reason.alias("reason"))
 
 
 @dataclass
@@ -176,7 +170,9 @@ class ParsedFeed:
 
     @property
     def rows(self) -> DataFrame:
-        return self.parsed.filter(F.col("reason").isNull()).select(*LINE_COLUMNS, *self.layout.names)
+        """Typed rows of the well-formed lines, with their line columns (and ``ord`` when numbered)."""
+        extra = ["ord"] if "ord" in self.parsed.columns else []
+        return self.parsed.filter(F.col("reason").isNull()).select(*LINE_COLUMNS, *extra, *self.layout.names)
 
     @property
     def malformed(self) -> DataFrame:
@@ -185,9 +181,12 @@ class ParsedFeed:
             F.col("text").alias("line"), "reason")
 
 
-def parse_feed(feed_df: DataFrame, layout: Layout) -> ParsedFeed:
-    """Parse a raw line table with a layout."""
-    return ParsedFeed(layout, parse_lines(data_lines(feed_df), layout))
+def parse_feed(feed_df: DataFrame, layout: Layout, numbered: bool = False) -> ParsedFeed:
+    """Parse a raw line table with a layout; ``numbered`` adds the load position ``ord``."""
+    lines = data_lines(feed_df)
+    if numbered:
+        lines = with_load_position(lines)
+    return ParsedFeed(layout, parse_lines(lines, layout))
 
 
 def read_parsed(spark: SparkSession, tables_dir: str, feed: str) -> ParsedFeed:
