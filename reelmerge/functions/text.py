@@ -18,10 +18,10 @@ NULL_MARKER = "\\N"
 # separator (category Z: space, no-break, ogham, en..hair, line, paragraph,
 # narrow no-break, medium mathematical, ideographic).
 _SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
-_STRIP_PATTERN = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
-_INT_PATTERN = r"^-?[0-9]+$"
-_DECIMAL_PATTERN = r"^-?[0-9]+\.[0-9]+$"
-_SIGNED_INT_PATTERN = rf"^{_SPACE_CLASS}*[+-]?[0-9]+{_SPACE_CLASS}*$"
+_STRIP_PATTERN = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+\z"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DECIMAL_PATTERN = r"^-?[0-9]+\.[0-9]+\z"
+_SIGNED_INT_PATTERN = rf"^{_SPACE_CLASS}*[+-]?[0-9]+{_SPACE_CLASS}*\z"
 
 # Relation codes of the link table and the names that stand for them.
 PRINCIPAL = 1
