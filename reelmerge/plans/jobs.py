@@ -383,6 +383,32 @@ def modulo_slice(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFram
     return reports.modulo_slices(Catalogue(spark, tables_dir).ratings, n)
 
 
+def export_catalogue_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None,
+                          properties: dict | None = None, batchsize: int = 1000) -> DataFrame:
+    """Build the four catalogue tables and export each whole to a database, replacing earlier exports.
+
+    ``url`` defaults to the session setting ``reelmerge.export.url``; with
+    neither, the tables go to an in-memory Derby database that only this
+    process sees, which checks the round trip without a database server.
+    Returns per table the rows written, rows read back and read-back rows
+    equal to no source row.
+    """
+    from reelmerge.sinks.jdbc import export_tables
+
+    url = url or spark.conf.get("reelmerge.export.url", None) or "jdbc:derby:memory:reelmerge_export;create=true"
+    props = dict(properties or {})
+    if url.startswith("jdbc:derby:"):
+        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    cat = Catalogue(spark, tables_dir)
+    tables = {
+        "titles": write_table(cat.titles, "titles"),
+        "names": write_table(cat.names, "names"),
+        "ratings": write_table(cat.ratings, "ratings"),
+        "links": write_table(cat.links, "links"),
+    }
+    return export_tables(spark, url, tables, prefix="catalogue_", properties=props, batchsize=batchsize)
+
+
 def catalogue_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and parent audit of the finished catalogue, read back from written tables."""
     cat = Catalogue(spark, tables_dir)

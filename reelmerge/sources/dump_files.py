@@ -91,3 +91,24 @@ def load_dump_directory(spark: SparkSession, path: str) -> dict[str, DataFrame]:
             "file_name", "line_no", "dump_at",
             *[null_if_marker(F.get(fields, i)).alias(c) for i, c in enumerate(columns)])
     return tables
+
+
+def split_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of the dump files under ``path`` (plain or gzip) split into raw fields, numbered in load order."""
+    from reelmerge.sources.feeds import data_lines, split_fields, with_load_position
+
+    lines = with_load_position(data_lines(read_dump_files(spark, path)))
+    return split_fields(lines).select("file_name", "line_no", "ord", "fields")
+
+
+def dump_directory_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per loaded kind: its columns, data rows and NULL field values."""
+    out = None
+    for kind, table in sorted(tables.items()):
+        columns = [c for c in table.columns if c not in ("file_name", "line_no", "dump_at")]
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in columns), F.lit(0).cast("bigint"))
+        row = table.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_fields"))
+        row = row.select(F.lit(kind).alias("kind"), F.array(*[F.lit(c) for c in columns]).alias("columns"),
+                         "rows", F.col("null_fields").cast("bigint").alias("null_fields"))
+        out = row if out is None else out.unionByName(row)
+    return out
