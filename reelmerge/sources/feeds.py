@@ -90,29 +90,33 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.split("text", "\t", -1))
 
 
+def _split_once(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` as the output of a one-row generator.
+
+    A filter on values derived from the fields is pushed below plain
+    projections with every field reference replaced by its ``split``
+    expression, so each line would be split once per field check.  A
+    generator's output cannot be inlined that way: the line is split once.
+    """
+    others = [c for c in lines.columns]
+    return lines.select(*others, F.inline(F.array(F.struct(F.split("text", "\t", -1).alias("fields")))))
+
+
 def with_load_position(lines: DataFrame) -> DataFrame:
     """Add ``ord``: data lines numbered from 1 over the whole feed in load order.
 
-    Numbering is done by offsets, not by a global sort: lines are counted per
-    file (a partial aggregate), files get running offsets within their dump,
-    dumps get running offsets over the feed, and each line adds its place in
-    its file.  The windows run over one row per file or per dump, a number
-    that grows with the dump count, not with the data.  A feed table holds
-    every physical line of a file, so data lines of a file are numbered
-    ``2..n`` without gaps and a line's place is ``line_no - 1``.
+    Numbering is done by offsets, not by a global sort of the lines: lines
+    are counted per file (a partial aggregate), each file gets the running
+    total of the files before it in (dump_at, file_name) order, and each
+    line adds its place in its file.  The window runs over one row per file,
+    a number that grows with the file count, not with the data.  A feed
+    table holds every physical line of a file, so data lines of a file are
+    numbered ``2..n`` without gaps and a line's place is ``line_no - 1``.
     """
     per_file = lines.groupBy("dump_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    per_dump = per_file.groupBy("dump_at").agg(F.sum("n").alias("dump_n"))
-    before = Window.orderBy("dump_at").rowsBetween(Window.unboundedPreceding, -1)
-    dump_offsets = per_dump.select(
-        "dump_at", F.coalesce(F.sum("dump_n").over(before), F.lit(0)).alias("dump_offset"))
-    in_dump = Window.partitionBy("dump_at").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    file_offsets = (per_file
-                    .select("dump_at", "file_name",
-                            F.coalesce(F.sum("n").over(in_dump), F.lit(0)).alias("file_offset"))
-                    .join(dump_offsets, "dump_at")
-                    .select("file_name", (F.col("dump_offset") + F.col("file_offset")).alias("offset")))
-    return (lines.join(file_offsets, "file_name")
+    before = Window.orderBy("dump_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return (lines.join(offsets, "file_name")
             .withColumn("ord", (F.col("offset") + F.col("line_no") - 1).cast("bigint"))
             .drop("offset"))
 
@@ -142,7 +146,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     marker) or ``bad_value`` (a flag, integer or decimal that does not parse).
     Surplus fields are ignored.
     """
-    split = split_fields(lines)
+    split = _split_once(lines)
     fields = F.col("fields")
     values, checks = [], []
     for i, field in enumerate(layout.fields):
