@@ -227,7 +227,7 @@ def rating_load_report(cat: Catalogue) -> DataFrame:
 def upsert_latest_ratings(cat: Catalogue) -> DataFrame:
     """What applying the latest rating dump did to each of its staged, known titles."""
     changes = rating_changes(cat).filter(F.col("change") != "orphan")
-    latest = cat.staged_ratings.agg(F.max("dump_at").alias("dump_at"))
+    latest = cat.feed("ratings").agg(F.max("dump_at").alias("dump_at"))
     return changes.join(latest, "dump_at").select("title_id", "change", "average_rating", "num_votes")
 
 
