@@ -101,6 +101,19 @@ class Catalogue:
         shared_dir(self.spark)
         self._rows[name] = self.rows(name).checkpoint(eager=True)
 
+    def pin_parents(self) -> None:
+        """Checkpoint the first line of every title and person key to the shared folder.
+
+        The title, person, rating and link tables all derive from these two
+        tables, so pinning them lets a job that writes several of those read
+        and parse the title and person feeds once.
+        """
+        from reelmerge.session import shared_dir
+
+        shared_dir(self.spark)
+        self.__dict__["title_firsts"] = self.title_firsts.checkpoint(eager=True)
+        self.__dict__["name_firsts"] = self.name_firsts.checkpoint(eager=True)
+
     def split_lines(self, name: str) -> DataFrame:
         """Every data line split into raw fields, numbered in load order."""
         lines = with_load_position(data_lines(self.feed(name)))

@@ -167,9 +167,12 @@ def ratings_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-11-16
 def build_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all four loads and write the title, person, rating and link tables together.
 
-    Returns one row per table with its row count and location.
+    Returns one row per table with its row count and location.  The first
+    line of each title and person key is checkpointed once and shared by all
+    four tables.
     """
     cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
     out = []
     for name, df in (("titles", cat.titles), ("names", cat.names), ("ratings", cat.ratings), ("links", cat.links)):
         written = write_table(df, name)
@@ -216,6 +219,7 @@ def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     titles and people, upsert of the kept staged ratings, set union for links.
     """
     cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
     titles = write_table(cat.titles, "titles")
     names = write_table(cat.names, "names")
     ratings = write_table(cat.ratings, "ratings")
@@ -400,6 +404,7 @@ def export_catalogue_jdbc(spark: SparkSession, tables_dir: str, url: str | None
     if url.startswith("jdbc:derby:"):
         props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
     tables = {
         "titles": write_table(cat.titles, "titles"),
         "names": write_table(cat.names, "names"),
@@ -412,6 +417,7 @@ def export_catalogue_jdbc(spark: SparkSession, tables_dir: str, url: str | None
 def catalogue_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and parent audit of the finished catalogue, read back from written tables."""
     cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
     titles = write_table(cat.titles, "titles")
     names = write_table(cat.names, "names")
     ratings = write_table(cat.ratings, "ratings")
