@@ -13,7 +13,8 @@ Steps, each a Spark job over written tables:
 3. ``candidate_pairs``: documents that share a block are compared by compact sketch inside tasks.  Only pairs within
    the limit leave a task, and a first round leaves out pairs that a common neighbour would connect anyway.
 4. ``verified_links``: exact Jaccard similarity over the sets of the documents in question.
-5. A second round compares what shares a block but is still in different components, so no link is lost.
+5. A second round goes back to the blocks with such pairs and compares what is still in different components, so no
+   link is lost.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ class Bands:
 
     def width(self, band: int) -> int:
         """Bits of the compact sketch: a power of two, wide enough that few flips fall on each other."""
-        return 1 << max(6, int(16 * self.limit(2 * (self.first(band + 1) - 1))).bit_length())
+        return 1 << max(6, int(8 * self.limit(2 * (self.first(band + 1) - 1))).bit_length())
 
 
 @lru_cache(maxsize=4)
@@ -218,11 +219,11 @@ def _folded(sketches: list[bytes], width: int) -> np.ndarray:
 
 
 def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray | None, percent: int):
-    """Pairs of members whose sketches are within the limit of their sizes.
+    """Pairs of members whose sketches are within the limit of their sizes, and whether some were left out.
 
     Without groups, pairs with a common earlier partner are left out; else pairs of one group are.
     """
-    count = len(sizes)
+    count, pairs, left_out = len(sizes), [], False
     lead = np.full(count, -1)
     rows = range(count)
     if group is not None:  # pairs inside the largest group are never asked for, so its members needn't take a turn
@@ -234,19 +235,22 @@ def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray | No
         near = np.flatnonzero(apart <= (100 - percent) * (sizes[first:] + sizes[i]) // (100 + percent)) + first
         if group is None:
             own = lead[i] if lead[i] >= 0 else i
-            near = near[lead[near] != own]
+            new = near[lead[near] != own]
+            left_out |= len(new) < len(near)
+            near = new
             lead[near[lead[near] < 0]] = own
         else:
             near = near[group[near] != group[i]]
-        for j in near:
-            yield i, j
+        pairs.extend((i, j) for j in near)
+    return pairs, left_out
 
 
 def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
-    """Pairs of sets that share a block and whose compact sketches allow a link: ``a < b``, once each.
+    """Pairs of sets that share a block and whose compact sketches allow a link: ``a < b``, perhaps repeated.
 
-    ``sets`` has ``set_print, n_shingles, sketch``.  With ``groups`` (``node, component``), only pairs of different
-    components are returned.
+    ``sets`` has ``set_print, n_shingles, sketch``.  Pairs that a common partner may connect are left out; the blocks
+    where that happened are rows with the block as ``a`` and a null ``b``.  With ``groups`` (``node, component``), all
+    pairs of different components are returned, and no others.
     """
     weight = shared.groupBy("set_print").agg(F.sum("members").alias("weight"))
     rows = shared.join(weight, "set_print").join(sets, "set_print")
@@ -257,8 +261,8 @@ def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None
         rows = rows.withColumn("component", F.coalesce("component", "set_print"))
         mixed = rows.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rows = rows.join(mixed.filter("low <> high").select("block"), "block")
-    rows = write_table(rows.select("block", "set_print", "n_shingles", "sketch", "weight", "component"), "block-members")
-    total = rows.agg(F.sum(F.length("sketch") + 64)).first()[0] or 0
+    lengths = sets.select("set_print", F.length("sketch").alias("bytes"))
+    total = shared.join(lengths, "set_print").agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
     buckets = 12 + total // BUCKET_BYTES
     split = groups is not None
 
@@ -270,19 +274,22 @@ def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None
         component = table.column("component").to_numpy()[order] if split else None
         sketches = table.column("sketch")
         edge = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
-        found = set()
+        found, unfinished = set(), []
         for begin, end in zip(edge[:-1], edge[1:]):
             width = _bands(percent).width(int(block[begin]) & 0xFF)
             bits = _folded([sketches[int(i)].as_py() for i in order[begin:end]], width)
             own = prints[begin:end]
             group = component[begin:end] if split else None
-            found.update((min(own[i], own[j]), max(own[i], own[j]))
-                         for i, j in _close_pairs(bits, sizes[begin:end], group, percent))
-        a, b = zip(*found) if found else ((), ())
+            pairs, left_out = _close_pairs(bits, sizes[begin:end], group, percent)
+            found.update((min(own[i], own[j]), max(own[i], own[j])) for i, j in pairs)
+            if left_out:
+                unfinished.append((block[begin], None))
+        a, b = zip(*found, *unfinished) if found or unfinished else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
+    rows = rows.select("block", "set_print", "n_shingles", "sketch", "weight", "component")
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
-    return bucketed.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    return bucketed.groupBy("bucket").applyInArrow(compare, "a long, b long")
 
 
 def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, shingle_words: int,
@@ -334,11 +341,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     sets = write_table(sets.dropDuplicates(["set_print"]), "set-sketches")
     shared = write_table(shared_blocks(named), "shared-blocks")
 
-    first = write_table(candidate_pairs(shared, sets, None, percent), "first-pairs")
+    compared = write_table(candidate_pairs(shared, sets, None, percent), "compared-blocks")
+    first = write_table(compared.filter("b is not null").distinct(), "first-pairs")
     links = write_table(verified_links(documents, classes, first, shingle_words, percent), "first-links")
     groups = write_table(connected_components(links), "first-groups")
-    second = candidate_pairs(shared, sets, groups, percent).join(first, ["a", "b"], "left_anti")
-    second = write_table(second, "second-pairs")
+    unfinished = shared.join(compared.filter("b is null").select(F.col("a").alias("block")), "block", "left_semi")
+    second = candidate_pairs(write_table(unfinished, "unfinished-blocks"), sets, groups, percent).distinct()
+    second = write_table(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
     more = write_table(verified_links(documents, classes, second, shingle_words, percent), "second-links")
     if not more.isEmpty():
         groups = write_table(connected_components(links.unionByName(more)), "groups")
