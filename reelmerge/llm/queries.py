@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmerge.llm import near_duplicates
+from reelmerge.llm import decontamination, near_duplicates, personal_data, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its shingle count and group, for links at 85 % of shared 4-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=4, percent=85)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts per kind and positions."""
+    return personal_data.span_report(personal_data.personal_data(_table(spark, tables_dir, "documents")))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words it shares with benchmark items in windows of 13 words."""
+    documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return decontamination.match_report(decontamination.contamination(documents, benchmark))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the 50,257-entry byte-level vocabulary."""
+    return tokens.token_counts(_table(spark, tables_dir, "documents"), tokens.tokenizer_file("byte_bpe_50k.json"))

@@ -59,6 +59,14 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges ``starts:ends`` of a sequence of random byte values, wherever in it they stand."""
+    power, inverse = _power_tables(max(len(values), SLICE_BYTES) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 class Words:
     """The words of a slice of texts.
 
@@ -76,10 +84,7 @@ class Words:
         self.starts = np.flatnonzero(inside[1:-1] & before[:n])
         self.ends = np.flatnonzero(inside[1:-1] & after[1:]) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        power, inverse = _power_tables(max(n, SLICE_BYTES) + 1)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * power[:n], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        self.hashes = range_hashes(_VALUES[data], self.starts, self.ends)
 
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
