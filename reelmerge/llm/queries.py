@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmerge.llm import decontamination, near_duplicates, personal_data, tokens
+from reelmerge.llm import (
+    decontamination,
+    embeddings,
+    html_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    tokens,
+    url_filter,
+    warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +42,58 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the 50,257-entry byte-level vocabulary."""
     return tokens.token_counts(_table(spark, tables_dir, "documents"), tokens.tokenizer_file("byte_bpe_50k.json"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its links at a cosine of 0.93 within its label, and whether its group keeps it."""
+    return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = _table(spark, tables_dir, "pages")
+    texts = html_text.extract_main_text(pages, html_text.train_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# A fifth of all documents is held out from training, so that accuracy can be measured on it.
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
+
+
+def quality_model(documents: DataFrame, labels: DataFrame):
+    """The quality model, trained without the held-out documents."""
+    return quality.train_quality_model(documents, labels.filter(f"not {HELD_OUT}"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; 1 is predicted from 0.3 on."""
+    documents = _table(spark, tables_dir, "documents")
+    model = quality_model(documents, _table(spark, tables_dir, "labels"))
+    return quality.score_quality(documents, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", F.expr("if(score >= 0.3, 1, 0)").alias("predicted"))
+
+
+def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then list the records read back from the archives."""
+    files = warc.write_archives(_table(spark, tables_dir, "pages"), warc.archive_folder(spark))
+    return warc.read_archives(files, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens of the 49,408-entry lower-case vocabulary."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokens.tokenizer_file("word_bpe_49k.json"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page allowed or blocked by URL rules, or else by its host's standing in the link graph."""
+    return url_filter.judge_pages(_table(spark, tables_dir, "pages"), URL_RULES)
