@@ -13,7 +13,7 @@ Steps, each a Spark job over written tables:
 3. ``candidate_pairs``: documents that share a block are compared by compact sketch inside tasks.  Only pairs within
    the limit leave a task, and a first round leaves out pairs that a common neighbour would connect anyway.
 4. ``verified_links``: exact Jaccard similarity over the sets of the documents in question.
-5. A second round goes back to the blocks with such pairs and compares what is still in different components, so no
+5. A second round goes back to what was left out and compares the sets that are still in different components, so no
    link is lost.
 """
 
@@ -219,11 +219,12 @@ def _folded(sketches: list[bytes], width: int) -> np.ndarray:
 
 
 def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray | None, percent: int):
-    """Pairs of members whose sketches are within the limit of their sizes, and whether some were left out.
+    """Pairs of members whose sketches are within the limit of their sizes, and what was left out.
 
-    Without groups, pairs with a common earlier partner are left out; else pairs of one group are.
+    Without groups, pairs with a common earlier partner are left out, and such partners are returned with all their
+    followers; else pairs of one group are left out for good.
     """
-    count, pairs, left_out = len(sizes), [], False
+    count, pairs, leaders = len(sizes), [], set()
     lead = np.full(count, -1)
     rows = range(count)
     if group is not None:  # pairs inside the largest group are never asked for, so its members needn't take a turn
@@ -236,31 +237,32 @@ def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray | No
         if group is None:
             own = lead[i] if lead[i] >= 0 else i
             new = near[lead[near] != own]
-            left_out |= len(new) < len(near)
+            if len(new) < len(near):
+                leaders.add(own)
             near = new
             lead[near[lead[near] < 0]] = own
         else:
             near = near[group[near] != group[i]]
         pairs.extend((i, j) for j in near)
-    return pairs, left_out
+    return pairs, [(leader, i) for leader in leaders for i in (leader, *np.flatnonzero(lead == leader))]
 
 
 def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
     """Pairs of sets that share a block and whose compact sketches allow a link: ``a < b``, perhaps repeated.
 
-    ``sets`` has ``set_print, n_shingles, sketch``.  Pairs that a common partner may connect are left out; the blocks
-    where that happened are rows with the block as ``a`` and a null ``b``.  With ``groups`` (``node, component``), all
-    pairs of different components are returned, and no others.
+    ``sets`` has ``set_print, n_shingles, sketch``.  Pairs that a common partner may connect are left out; rows with
+    a ``block`` name such a partner as ``a`` and each of the sets around it as ``b``.  With ``groups`` (``node,
+    component``), all pairs of different components are returned, and no others.
     """
-    weight = shared.groupBy("set_print").agg(F.sum("members").alias("weight"))
-    rows = shared.join(weight, "set_print").join(sets, "set_print")
     if groups is None:
-        rows = rows.withColumn("component", F.lit(None).cast("long"))
+        shared = shared.withColumn("component", F.lit(None).cast("long"))
     else:
-        rows = rows.join(groups.withColumnRenamed("node", "set_print"), "set_print", "left")
-        rows = rows.withColumn("component", F.coalesce("component", "set_print"))
-        mixed = rows.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        rows = rows.join(mixed.filter("low <> high").select("block"), "block")
+        shared = shared.join(groups.withColumnRenamed("node", "set_print"), "set_print", "left")
+        shared = shared.withColumn("component", F.coalesce("component", "set_print"))
+        mixed = shared.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        shared = write_table(shared.join(mixed.filter("low <> high").select("block"), "block"), "mixed-blocks")
+    weight = shared.groupBy("set_print").agg(F.sum("members").alias("weight"))
+    rows = shared.join(weight, "set_print").join(sets, "set_print")
     lengths = sets.select("set_print", F.length("sketch").alias("bytes"))
     total = shared.join(lengths, "set_print").agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
     buckets = 12 + total // BUCKET_BYTES
@@ -280,16 +282,15 @@ def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None
             bits = _folded([sketches[int(i)].as_py() for i in order[begin:end]], width)
             own = prints[begin:end]
             group = component[begin:end] if split else None
-            pairs, left_out = _close_pairs(bits, sizes[begin:end], group, percent)
-            found.update((min(own[i], own[j]), max(own[i], own[j])) for i, j in pairs)
-            if left_out:
-                unfinished.append((block[begin], None))
-        a, b = zip(*found, *unfinished) if found or unfinished else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            pairs, around = _close_pairs(bits, sizes[begin:end], group, percent)
+            found.update((min(own[i], own[j]), max(own[i], own[j]), None) for i, j in pairs)
+            unfinished.extend((own[i], own[j], block[begin]) for i, j in around)
+        a, b, where = zip(*found, *unfinished) if found or unfinished else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "block": pa.array(where, pa.int64())})
 
     rows = rows.select("block", "set_print", "n_shingles", "sketch", "weight", "component")
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
-    return bucketed.groupBy("bucket").applyInArrow(compare, "a long, b long")
+    return bucketed.groupBy("bucket").applyInArrow(compare, "a long, b long, block long")
 
 
 def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, shingle_words: int,
@@ -317,8 +318,8 @@ def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
     texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text")
     texts = texts.join(wanted.select("first_id").distinct(), "first_id", "left_semi").select("text")
     found = texts.mapInArrow(sets, "set_print long, members binary")
-    found = write_table(found.join(wanted.select("set_print"), "set_print", "left_semi").dropDuplicates(["set_print"]),
-                        "shingle-sets")
+    # Not written first: both joins below then read one shuffle of the sets.
+    found = found.join(wanted.select("set_print"), "set_print", "left_semi").dropDuplicates(["set_print"])
     both = pairs.join(found.select(F.col("set_print").alias("a"), F.col("members").alias("members_a")), "a")
     both = both.join(found.select(F.col("set_print").alias("b"), F.col("members").alias("members_b")), "b")
     return both.select("a", "b", "members_a", "members_b").mapInArrow(verify, "a long, b long")
@@ -342,11 +343,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     shared = write_table(shared_blocks(named), "shared-blocks")
 
     compared = write_table(candidate_pairs(shared, sets, None, percent), "compared-blocks")
-    first = write_table(compared.filter("b is not null").distinct(), "first-pairs")
+    first = write_table(compared.filter("block is null").select("a", "b").distinct(), "first-pairs")
     links = write_table(verified_links(documents, classes, first, shingle_words, percent), "first-links")
     groups = write_table(connected_components(links), "first-groups")
-    unfinished = shared.join(compared.filter("b is null").select(F.col("a").alias("block")), "block", "left_semi")
-    second = candidate_pairs(write_table(unfinished, "unfinished-blocks"), sets, groups, percent).distinct()
+    # What stands around a common partner is compared as a block of its own, in the same band (the low byte).
+    around = compared.filter("block is not null").select(
+        F.expr("(xxhash64(block, a) & -256L) | (block & 255L)").alias("block"), F.col("b").alias("set_print"),
+        F.lit(1).cast("long").alias("members"))
+    second = candidate_pairs(around, sets, groups, percent).select("a", "b").distinct()
     second = write_table(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
     more = write_table(verified_links(documents, classes, second, shingle_words, percent), "second-links")
     if not more.isEmpty():
