@@ -5,7 +5,8 @@ and word-level tokenizers of this library end a pre-token there whatever stands
 
 * Huge texts are encoded in overlapping chunks with offsets (``spliced_ids``).  Neighbouring chunks are joined at a
   stable boundary at which both agree on the tokens around it; if there is none, the overlap is widened.
-* Other texts are cut at their stable boundaries, and each distinct piece is encoded once (``PieceEncoder``).
+* Other texts are cut at their stable boundaries, and each distinct piece is encoded once (``PieceEncoder``).  Here a
+  punctuation mark after a letter counts as one too, which spares "word," where "word" is known.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from reelmerge.llm import words
 
 SLICE_BYTES = 1 << 21
-KEPT_PIECES = 300_000
-KEPT_IDS = 4_000_000
+KEPT_PIECES = 1_500_000
+KEPT_IDS = 8_000_000
 
 _SPACE = words.separator_table(words.WHITE_SPACE)
+_LETTER = words.separator_table([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_POINT = words.separator_table([ord(c) for c in ",.;:!?"])
 _BYTE_VALUES = words.mix(np.arange(301, 557, dtype=np.uint64))
 _BOUNDARY = re.compile(r"(?<=\S)[ \t\n\v\f\r]")
 
@@ -99,10 +102,12 @@ class PieceEncoder:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.mark = next(((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special), None)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)  # sorted hashes of pieces
+        self.places = np.zeros(0, dtype=np.int64)
         self.begins = np.zeros(1, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
@@ -110,6 +115,7 @@ class PieceEncoder:
         space = _SPACE[data]
         begins = space.copy()
         begins[1:] &= ~space[:-1]
+        begins[1:] |= _POINT[data[1:]] & _LETTER[data[:-1]]
         # White space beyond ASCII (U+0085, U+00A0, U+1680, U+2000 and on, U+3000) is no end of a piece.
         if len(data) > 3 and (data >= 0xC2).any():
             begins[2:] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0x85) | (data[1:-1] == 0xA0)))
@@ -118,6 +124,20 @@ class PieceEncoder:
         starts = np.flatnonzero(begins)
         return starts, np.append(starts[1:], len(data))
 
+    def _encode_new(self, pieces: list[str]) -> list[np.ndarray]:
+        """Ids of pieces, encoded in one go with a special token between them where there is one."""
+        if not self.mark:
+            return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        mark, name = self.mark
+        plain = [piece if name not in piece else "" for piece in pieces]
+        ids = np.array(self.tokenizer.encode_batch_fast([name.join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(ids == mark)
+        found = [ids[a:b] for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)])]
+        for i, piece in enumerate(pieces):
+            if name in piece:
+                found[i] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32)
+        return found
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of a slice as places in ``self.begins``, and the first piece of every text."""
         if len(self.known) > KEPT_PIECES or len(self.ids) > KEPT_IDS:
@@ -125,18 +145,20 @@ class PieceEncoder:
         starts, ends = self._pieces(data, offsets)
         hashes = words.range_hashes(_BYTE_VALUES[data], starts, ends)
         distinct, first, where = np.unique(hashes, return_index=True, return_inverse=True)
-        places = [self.known.get(h, -1) for h in distinct.tolist()]
-        new = [i for i, place in enumerate(places) if place < 0]
-        if new:
+        at = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != distinct[inside]
+        if new.any():
             raw = data.tobytes()
-            texts = [raw[starts[k]:ends[k]].decode("utf-8", "replace") for k in first[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            total = len(self.begins) - 1
-            for k, i in enumerate(new):
-                places[i] = self.known[int(distinct[i])] = total + k
+            found = self._encode_new([raw[starts[k]:ends[k]].decode("utf-8", "replace") for k in first[new]])
+            places = np.arange(len(found)) + len(self.begins) - 1
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.places = np.insert(self.places, at[new], places)
             self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, np.fromiter((t for x in found for t in x), dtype=np.uint32)])
-        return np.array(places, dtype=np.int64)[where], np.searchsorted(starts, offsets)
+            self.ids = np.concatenate([self.ids, *found])
+            at = np.searchsorted(self.known, distinct)
+        return self.places[at][where], np.searchsorted(starts, offsets)
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of every text of a slice."""
