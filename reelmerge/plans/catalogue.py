@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmerge.operators.links import (
@@ -33,6 +33,7 @@ from reelmerge.operators.links import (
     principal_candidates,
 )
 from reelmerge.operators.merge import pick_per_key
+from reelmerge.sinks.tables import write_table
 from reelmerge.sources.feeds import (
     LAYOUTS,
     LOAD_ORDER,
@@ -102,17 +103,14 @@ class Catalogue:
         self._rows[name] = self.rows(name).checkpoint(eager=True)
 
     def pin_parents(self) -> None:
-        """Checkpoint the first line of every title and person key to the shared folder.
+        """Store the first line of every title and person key in the shared folder.
 
         The title, person, rating and link tables all derive from these two
-        tables, so pinning them lets a job that writes several of those read
+        tables, so storing them lets a job that writes several of those read
         and parse the title and person feeds once.
         """
-        from reelmerge.session import shared_dir
-
-        shared_dir(self.spark)
-        self.__dict__["title_firsts"] = self.title_firsts.checkpoint(eager=True)
-        self.__dict__["name_firsts"] = self.name_firsts.checkpoint(eager=True)
+        self.__dict__["title_firsts"] = write_table(self.title_firsts, "title-firsts")
+        self.__dict__["name_firsts"] = write_table(self.name_firsts, "name-firsts")
 
     def split_lines(self, name: str) -> DataFrame:
         """Every data line split into raw fields, numbered in load order."""
@@ -133,9 +131,10 @@ class Catalogue:
         """The title table after every title dump (insert-only, first line wins)."""
         return self.title_firsts.select(*TITLE_COLUMNS)
 
-    @property
+    @cached_property
     def title_since(self) -> DataFrame:
-        return self.title_firsts.select("title_id", F.col("dump_at").alias("since"))
+        """When each title was first stored, as a written table: joins to it can split a hot title over tasks."""
+        return write_table(self.title_firsts.select("title_id", F.col("dump_at").alias("since")), "title-since")
 
     # -- people ---------------------------------------------------------------
 
@@ -150,9 +149,10 @@ class Catalogue:
         """The person table after every person dump; known-for titles are not stored."""
         return self.name_firsts.select(*NAME_COLUMNS)
 
-    @property
+    @cached_property
     def name_since(self) -> DataFrame:
-        return self.name_firsts.select("name_id", F.col("dump_at").alias("since"))
+        """When each person was first stored, as a written table."""
+        return write_table(self.name_firsts.select("name_id", F.col("dump_at").alias("since")), "name-since")
 
     # -- ratings --------------------------------------------------------------
 
@@ -177,13 +177,28 @@ class Catalogue:
         return self.checked_ratings.filter("kept").select("dump_at", *RATING_COLUMNS)
 
     def ratings_as_of(self, as_of=None) -> DataFrame:
-        """The rating table after every rating dump at or before ``as_of`` (all dumps when None)."""
+        """The rating table after every rating dump at or before ``as_of``, text in UTC (all dumps when None)."""
         kept = self.kept_ratings
         if as_of is not None:
-            kept = kept.filter(F.col("dump_at") <= F.lit(as_of).cast("timestamp"))
+            kept = kept.filter(F.col("dump_at") <= F.lit(f"{as_of}+00:00").cast("timestamp"))
         return pick_per_key(kept, ["title_id"], ["dump_at"], last=True,
                             values=["average_rating", "num_votes"])
 
+    @property
+    def rating_changes(self) -> DataFrame:
+        """Every kept rating that is new or differs from the one stored before its dump, with old and new values.
+
+        The window holds one row per dump for a title, however many lines it has.
+        """
+        before = Window.partitionBy("title_id").orderBy("dump_at")
+        old = F.lag(F.struct("average_rating", "num_votes")).over(before)
+        rows = self.kept_ratings.withColumn("old", old)
+        same = F.col("old").isNotNull() & F.expr("old.average_rating <=> average_rating and old.num_votes <=> num_votes")
+        return rows.filter(~same).select(
+            "dump_at", "title_id", F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change"),
+            F.col("old.average_rating").alias("old_average_rating"), F.col("old.num_votes").alias("old_num_votes"),
+            "average_rating", "num_votes")
+
     @property
     def ratings(self) -> DataFrame:
         """The rating table after every rating dump (last staged rating of a known title wins)."""

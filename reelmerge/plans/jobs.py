@@ -181,37 +181,72 @@ def build_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rows bigint, location string")
 
 
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept rating change of every title over the dumps, with the values before and after."""
+    return Catalogue(spark, tables_dir).rating_changes
+
+
 def run_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve each requested run's load type and run the accepted ones.
 
     A request is accepted when its type, lower-cased and otherwise exact,
     names a load; refused requests are reported as errors and change no
-    table.  The accepted requests select the dumps each feed loads; a rerun of
-    the same type and dump selects nothing new, so it leaves every table as
-    one run would.  Returns one row per request.
+    table.  The accepted ones build the four tables of ``load_requested_tables``,
+    which are written to the shared folder.  Returns one row per request.
     """
-    requests = spark.read.parquet(f"{tables_dir}/load_requests.parquet")
-    resolved = requests.select("request_id", "dump_at", load_kind(F.col("ingestion_type")).alias("load_kind"))
-    resolved = resolved.withColumn("accepted", F.col("load_kind").isNotNull())
-    report = resolved.select("request_id", "load_kind", "accepted")
+    resolved = _resolved_requests(spark, tables_dir)
     refused = resolved.filter(~F.col("accepted")).select("request_id").orderBy("request_id")
     for row in refused.toLocalIterator():
         log.error("load request %s refused: unknown load type", row["request_id"])
-    return report
+    load_requested_tables(spark, tables_dir)
+    return resolved.select("request_id", "load_kind", "accepted")
 
 
-def requested_catalogue(spark: SparkSession, tables_dir: str) -> Catalogue:
-    """A catalogue whose feeds hold only the dumps of accepted load requests."""
+def _resolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = spark.read.parquet(f"{tables_dir}/load_requests.parquet")
-    accepted = requests.select(load_kind(F.col("ingestion_type")).alias("kind"), "dump_at").filter("kind IS NOT NULL")
+    resolved = requests.select("request_id", "dump_at", load_kind(F.col("ingestion_type")).alias("load_kind"))
+    return resolved.withColumn("accepted", F.col("load_kind").isNotNull())
+
+
+def requested_catalogue(spark: SparkSession, tables_dir: str) -> Catalogue:
+    """A catalogue whose feeds hold only the dumps of accepted load requests, in the order they were requested.
+
+    A dump requested again counts once, at its first request.  Load order is what the catalogue reads from
+    ``dump_at``, so each dump's time is replaced by one that grows with its ``request_id``.
+    """
+    accepted = _resolved_requests(spark, tables_dir).filter("accepted")
+    runs = accepted.groupBy("load_kind", "dump_at").agg(F.min("request_id").alias("request_id"))
     base = Catalogue(spark, tables_dir)
     feeds = {}
     for feed in ("titles", "names", "principals", "ratings"):
-        dumps = accepted.filter(F.col("kind") == feed).select("dump_at").distinct()
-        feeds[feed] = base.feed(feed).join(dumps, "dump_at", "left_semi")
+        own = runs.filter(F.col("load_kind") == feed).select("dump_at", F.timestamp_seconds("request_id").alias("_turn"))
+        feeds[feed] = base.feed(feed).join(own, "dump_at").withColumn("dump_at", F.col("_turn")).drop("_turn")
     return Catalogue(spark, tables_dir, feeds)
 
 
+def load_requested_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Write the title, person, rating and link tables that the accepted load requests give, and their bad lines."""
+    cat = requested_catalogue(spark, tables_dir)
+    cat.pin_parents()
+    tables = {"titles": cat.titles, "names": cat.names, "ratings": cat.ratings, "links": cat.links}
+    written = {name: write_table(table, f"requested-{name}") for name, table in tables.items()}
+    write_table(reports.malformed_lines(cat), "requested-quarantine")
+    return written
+
+
+REQUESTED_COLUMNS = ["table_name", "title_id", "name_id", "relation_type", *TITLE_COLUMNS[1:], *NAME_COLUMNS[1:],
+                     "average_rating", "num_votes"]
+
+
+def load_requests_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four tables built from only the dumps that accepted load requests name, in one: ``table_name`` tells them apart."""
+    out = None
+    for name, table in load_requested_tables(spark, tables_dir).items():
+        table = table.withColumn("table_name", F.lit(name))
+        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
+    return out.select(REQUESTED_COLUMNS)
+
+
 def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every dump a second time on top of complete tables and count what changes.
 

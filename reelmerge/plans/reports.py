@@ -90,7 +90,8 @@ def approx_distinct_keys(cat: Catalogue, lg_nom_entries: int = 14) -> DataFrame:
     out = None
     for feed in FEED_LABELS:
         lines = data_lines(cat.feed(feed))
-        key = F.substring_index(F.col("text"), "\t", 1)
+        # A sketch skips empty text, but blank lines do have a key; any fixed first character keeps it in.
+        key = F.concat(F.lit("="), F.substring_index(F.col("text"), "\t", 1))
         est = (lines.groupBy("dump_at")
                .agg(F.theta_sketch_agg(key, lg_nom_entries).alias("_sketch"))
                .select(F.lit(feed).alias("feed"), "dump_at",

@@ -1,7 +1,8 @@
 """Dump files on storage: plain or gzip text, one header line per file.
 
 A dump file is named ``<kind>.<yyyymmddThhmm>.<part>.tsv`` (optionally
-``.gz``); the time in the name is the dump's snapshot time in UTC.  Reading a
+``.gz``); the time in the name is the dump's snapshot time in UTC.  Files named
+``<kind>.tsv`` belong to one dump whose time the caller gives.  Reading a
 folder of such files gives the same raw line table as the feed tables:
 ``file_name, line_no, line, dump_at, landed_at``.
 
@@ -16,27 +17,31 @@ spreads over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions import drop_trailing_cr, null_if_marker
 
 DUMP_TIME_PATTERN = r"\.(\d{8}T\d{4})\."
-KIND_PATTERN = r"^(.*?)\.\d{8}T\d{4}\."
+KIND_PATTERN = r"^(.*?)(?:\.\d{8}T\d{4}(?:\..*)?)?\.tsv$"
 
 
 def dump_time_from_name(file_name) -> F.Column:
     """The dump time written in a file name, as a UTC timestamp."""
     text = F.regexp_extract(file_name, DUMP_TIME_PATTERN, 1)
-    return F.to_timestamp(F.nullif(text, F.lit("")), "yyyyMMdd'T'HHmm")
+    return F.to_timestamp(F.concat(F.nullif(text, F.lit("")), F.lit("Z")), "yyyyMMdd'T'HHmmX")
 
 
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str, dump_at: dt.datetime | None = None) -> DataFrame:
     """Raw lines of every dump file under ``path`` (a folder or glob), header lines included.
 
     Lines end at a line feed only; a carriage return before it stays in the
     line, as in the feed tables.  ``.gz`` files are decompressed by the
-    reader and named without the suffix.
+    reader and named without the suffix.  ``dump_at`` is the dump time of files
+    that have none in their name (naive times are UTC); without it such files
+    are an error when their lines are read, since loads order lines by dump.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
@@ -50,16 +55,24 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     base = F.regexp_extract(F.col("_path"), r"([^/]+)$", 1)
     name = F.regexp_replace(base, r"\.gz$", "")
+    if dump_at is None:
+        untimed = F.raise_error(F.concat(F.lit("no dump time in the name of "), name, F.lit(" and none given")))
+    else:
+        untimed = F.timestamp_micros(F.lit(round(_utc(dump_at).timestamp() * 1_000_000)))
     return (raw.join(offsets, ["_path", "_block"])
             .select(name.alias("file_name"),
                     (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
                     "line",
-                    dump_time_from_name(name).alias("dump_at"),
+                    F.coalesce(dump_time_from_name(name), untimed.cast("timestamp")).alias("dump_at"),
                     "landed_at"))
 
 
+def _utc(time: dt.datetime) -> dt.datetime:
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def dump_kind(file_name) -> F.Column:
-    """The kind of a dump file: its name before the dump time (``title.ratings`` and so on)."""
+    """The kind of a dump file: its name before the dump time, if any (``title.ratings`` and so on)."""
     return F.regexp_extract(file_name, KIND_PATTERN, 1)
 
 
@@ -68,7 +81,7 @@ def header_columns(header: str) -> list[str]:
     return header.rstrip("\r").split("\t")
 
 
-def load_dump_directory(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def load_dump_directory(spark: SparkSession, path: str, dump_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """One table per kind of dump file under ``path``, columns named from the header line.
 
     Every field is text with the null marker decoded; missing trailing fields
@@ -76,7 +89,7 @@ def load_dump_directory(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     driver (one short string per kind); all other lines stay distributed.
     Files of one kind must share one header.
     """
-    lines = read_dump_files(spark, path).withColumn("kind", dump_kind("file_name"))
+    lines = read_dump_files(spark, path, dump_at).withColumn("kind", dump_kind("file_name"))
     headers = (lines.filter(F.col("line_no") == 1)
                .groupBy("kind").agg(F.collect_set(drop_trailing_cr("line")).alias("headers"))
                .collect())
