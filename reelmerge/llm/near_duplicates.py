@@ -19,19 +19,22 @@ Steps, each a Spark job over written tables:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmerge.llm import words
+from reelmerge.llm import tokens, words
 from reelmerge.llm.components import connected_components
 from reelmerge.sinks.tables import write_table
 
 SEEDS = 6
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
+PACKED_ROWS = 1000
 
 
 class Bands:
@@ -144,6 +147,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int, percent: int) ->
     """
 
     def sketch(batches):
+        tokens.forget_pieces()  # workers live on between jobs, and this one needs the room
         seen = set()
         for batch in batches:
             rows = []
@@ -176,10 +180,8 @@ def shared_blocks(sketches: DataFrame) -> DataFrame:
     buckets = 12 + 2 * total // BUCKET_BYTES
 
     def pack(batches):
-        for batch in batches:
+        for batch in (b.slice(i, PACKED_ROWS) for b in batches for i in range(0, b.num_rows, PACKED_ROWS)):
             hashes = [np.frombuffer(x, dtype=np.uint64) for x in batch.column("blocks").to_pylist()]
-            if not hashes:
-                continue
             pairs = np.empty(sum(map(len, hashes)), dtype=_PAIR)
             pairs["block"] = np.concatenate(hashes)
             pairs["set_print"] = np.repeat(batch.column("set_print").to_numpy(), list(map(len, hashes)))
@@ -314,6 +316,7 @@ def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text")
     texts = texts.join(wanted.select("first_id").distinct(), "first_id", "left_semi").select("text")
@@ -325,15 +328,8 @@ def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
     return both.select("a", "b", "members_a", "members_b").mapInArrow(verify, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` / 100 or more.
-
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of characters other than
-    ASCII white space, A-Z in lower case; a text with fewer than ``shingle_words`` words is one shingle.  Returns one
-    row per document: ``doc_id, n_shingles, component_id``, where ``component_id`` is the smallest ``doc_id``
-    reachable by links.  Null and blank texts are linked with nothing and are their own component.  Rows without a
-    ``doc_id`` link nothing and have no component.  Repeated rows link as copies do.
-    """
+def _sets_and_components(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sketches, and the smallest reachable ``doc_id`` of every set with copies or links."""
     sketches = write_table(sketch_documents(documents, shingle_words, percent), "document-sketches")
     named = sketches.filter("doc_id is not null and set_print is not null")
     classes = write_table(
@@ -361,6 +357,32 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     grouped = grouped.withColumn("component", F.coalesce("component", "set_print"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named_sets = write_table(grouped.join(smallest, "component").select("set_print", "component_id"), "set-components")
+    return sketches, named_sets
+
+
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Hand tasks few rows at a time: a row here may hold a long text or two large sets."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` / 100 or more.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of characters other than
+    ASCII white space, A-Z in lower case; a text with fewer than ``shingle_words`` words is one shingle.  Returns one
+    row per document: ``doc_id, n_shingles, component_id``, where ``component_id`` is the smallest ``doc_id``
+    reachable by links.  Null and blank texts are linked with nothing and are their own component.  Rows without a
+    ``doc_id`` link nothing and have no component.  Repeated rows link as copies do.
+    """
+    with _small_batches(documents.sparkSession):
+        sketches, named_sets = _sets_and_components(documents, shingle_words, percent)
     return (sketches.select("doc_id", "n_shingles", "set_print").join(named_sets, "set_print", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id")))

@@ -54,7 +54,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, rate: float = 1.
         for i in range(len(offsets) - 1):
             own, counts = np.unique(np.concatenate([x[a[i]:b[i]] for x, a, b in kinds]), return_counts=True)
             if len(own):
-                samples.append((own, counts / counts.sum(), int(labels[row + i])))
+                samples.append((own.astype(np.int32), (counts / counts.sum()).astype(np.float32), int(labels[row + i])))
     positive = labels.sum()
     bias = np.log((positive + 1) / (len(labels) - positive + 1))
     steps = max(1, epochs * len(samples))

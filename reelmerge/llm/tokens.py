@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm import words
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 KEPT_PIECES = 1_500_000
 KEPT_IDS = 8_000_000
 
@@ -180,6 +180,12 @@ def piece_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(load_tokenizer(definition))
 
 
+def forget_pieces() -> None:
+    """Free what this worker process keeps from earlier token jobs."""
+    piece_encoder.cache_clear()
+    load_tokenizer.cache_clear()
+
+
 def token_counts(documents: DataFrame, definition: str, limit: int = 1024, huge_bytes: int = 1 << 16,
                  chunk: int = 1 << 15, overlap: int = 256) -> DataFrame:
     """Count the tokens of every whole text.
