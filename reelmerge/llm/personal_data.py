@@ -151,7 +151,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with personal data in ``text`` replaced by the name of its kind; null texts stay null."""
 
     def replace(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):  # few texts in memory
             texts = [None if value.as_py() is None else mask(value.as_py(), find_spans(value.as_py()))
                      for value in batch.column("text")]
             place = batch.schema.get_field_index("text")
