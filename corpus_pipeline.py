@@ -2,7 +2,7 @@
 
 ``run(spark, tables_dir)`` takes the ``documents`` table through ``STAGES`` in order.  Each stage is a function
 ``(spark, docs, tables_dir)`` whose result is written as Parquet and read again as the next stage's documents.  All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``.  Stages set how many rows Spark hands to a Python task at a time.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm import decontamination, near_duplicates, packing, personal_data, quality, tokens
 from reelmerge.llm.queries import quality_model
+from reelmerge.llm.worker_memory import take_few_rows
 from reelmerge.sinks.tables import write_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier, trained on ``labels``, scores 0.3 or more."""
+    take_few_rows(spark)
     return quality.keep_good_documents(docs, quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
@@ -27,17 +29,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in ``benchmark``, in runs of 13 words."""
+    take_few_rows(spark)
     return decontamination.decontaminate(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind; ``n_chars`` follows the new text."""
+    take_few_rows(spark)
     masked = personal_data.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
+    take_few_rows(spark)
     return packing.pack_documents(docs, tokens.tokenizer_file("word_bpe_49k.json"))
 
 

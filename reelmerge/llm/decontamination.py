@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.llm import words
+from reelmerge.llm.worker_memory import returning_memory
 
 PREFIX = 5
 SLICE_BYTES = 1 << 20
@@ -143,7 +144,7 @@ def mark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 13,
         names[0]: F.lit(0).cast("long"), names[1]: F.lit(0).cast("long"), names[2]: F.array().cast(MATCH_TYPE)})
     for block in _index_blocks(benchmark, window, block_bytes):
         shared = documents.sparkSession.sparkContext.broadcast(block)
-        marked = marked.mapInArrow(_marker(shared, names), marked.schema)
+        marked = marked.mapInArrow(returning_memory(_marker(shared, names)), marked.schema)
     return marked, names
 
 

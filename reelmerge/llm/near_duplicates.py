@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm import tokens, words
 from reelmerge.llm.components import connected_components
+from reelmerge.llm.worker_memory import release_memory, returning_memory, take_few_rows
 from reelmerge.sinks.tables import write_table
 
 SEEDS = 6
@@ -165,7 +166,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int, percent: int) ->
                 names=["doc_id", "n_shingles", "set_print", "sketch", "blocks"])
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(sketch, "doc_id long, n_shingles long, set_print long, sketch binary, blocks binary")
+    return columns.mapInArrow(returning_memory(sketch), "doc_id long, n_shingles long, set_print long, sketch binary, blocks binary")
 
 
 _PAIR = np.dtype([("block", "<u8"), ("set_print", "<i8")])
@@ -208,7 +209,7 @@ def shared_blocks(sketches: DataFrame) -> DataFrame:
                          "members": members[keep].astype(np.int64)})
 
     packed = sketches.filter("length(blocks) > 0").select("set_print", "blocks").mapInArrow(
-        pack, "bucket long, pairs binary")
+        returning_memory(pack), "bucket long, pairs binary")
     return packed.groupBy("bucket").applyInArrow(share, "block long, set_print long, members long")
 
 
@@ -288,6 +289,7 @@ def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None
             found.update((min(own[i], own[j]), max(own[i], own[j]), None) for i, j in pairs)
             unfinished.extend((own[i], own[j], block[begin]) for i, j in around)
         a, b, where = zip(*found, *unfinished) if found or unfinished else ((), (), ())
+        release_memory()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "block": pa.array(where, pa.int64())})
 
     rows = rows.select("block", "set_print", "n_shingles", "sketch", "weight", "component")
@@ -320,12 +322,12 @@ def verified_links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, s
 
     texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text")
     texts = texts.join(wanted.select("first_id").distinct(), "first_id", "left_semi").select("text")
-    found = texts.mapInArrow(sets, "set_print long, members binary")
+    found = texts.mapInArrow(returning_memory(sets), "set_print long, members binary")
     # Not written first: both joins below then read one shuffle of the sets.
     found = found.join(wanted.select("set_print"), "set_print", "left_semi").dropDuplicates(["set_print"])
     both = pairs.join(found.select(F.col("set_print").alias("a"), F.col("members").alias("members_a")), "a")
     both = both.join(found.select(F.col("set_print").alias("b"), F.col("members").alias("members_b")), "b")
-    return both.select("a", "b", "members_a", "members_b").mapInArrow(verify, "a long, b long")
+    return both.select("a", "b", "members_a", "members_b").mapInArrow(returning_memory(verify), "a long, b long")
 
 
 def _sets_and_components(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -361,15 +363,13 @@ def _sets_and_components(documents: DataFrame, shingle_words: int, percent: int)
 
 
 @contextmanager
-def _small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+def _small_batches(spark: SparkSession) -> Iterator[None]:
     """Hand tasks few rows at a time: a row here may hold a long text or two large sets."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(rows))
+    before = take_few_rows(spark)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        take_few_rows(spark, int(before))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.llm import tokens, words
+from reelmerge.llm.worker_memory import returning_memory
 from reelmerge.sinks.tables import write_table
 
 SHARD_PIECES = 6000
@@ -53,7 +54,7 @@ def cut_into_pieces(documents: DataFrame, definition: str, capacity: int, keep_i
             yield _piece_batch(rows)
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(cut, PIECE_SCHEMA)
+    return columns.mapInArrow(returning_memory(cut), PIECE_SCHEMA)
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:

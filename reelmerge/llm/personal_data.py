@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmerge.llm.worker_memory import returning_memory
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "local_phone", "secret")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -140,7 +142,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], names=["doc_id", "spans"])
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(find, f"doc_id long, spans {SPAN_TYPE}")
+    return columns.mapInArrow(returning_memory(find), f"doc_id long, spans {SPAN_TYPE}")
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[str]:
@@ -157,7 +159,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
-    return documents.mapInArrow(replace, documents.schema)
+    return documents.mapInArrow(returning_memory(replace), documents.schema)
 
 
 def span_report(found: DataFrame) -> DataFrame:

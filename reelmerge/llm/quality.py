@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.llm import words
+from reelmerge.llm.worker_memory import returning_memory
 
 BUCKETS = 1 << 17
 DIMENSIONS = 12
@@ -94,7 +95,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample_rows: in
             model = train(table.column("text").combine_chunks(), table.column("quality").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], names=["model"])
 
-    fitted = sample.coalesce(1).mapInArrow(fit, "model binary").first()
+    fitted = sample.coalesce(1).mapInArrow(returning_memory(fit), "model binary").first()
     return np.frombuffer(fitted["model"], np.float32) if fitted else np.zeros(BUCKETS + 1, np.float32)
 
 
@@ -121,7 +122,7 @@ def score_quality(documents: DataFrame, model: np.ndarray) -> DataFrame:
                                              names=["doc_id", "score"])
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(score, "doc_id long, score double")
+    return columns.mapInArrow(returning_memory(score), "doc_id long, score double")
 
 
 def keep_good_documents(documents: DataFrame, model: np.ndarray, least: float = 0.3) -> DataFrame:
@@ -132,4 +133,4 @@ def keep_good_documents(documents: DataFrame, model: np.ndarray, least: float =
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch.column("text"), shared.value) >= least))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.mapInArrow(returning_memory(keep), documents.schema)
