@@ -27,7 +27,6 @@ from reelmerge.operators.links import (
     LINK_COLUMNS,
     candidates_per_dump,
     explode_list,
-    keep_with_parents,
     known_for_candidates,
     parent_presence,
     principal_candidates,
@@ -44,6 +43,7 @@ from reelmerge.sources.feeds import (
     parse_feed,
     read_feed,
     split_fields,
+    store_parsed,
     with_load_position,
 )
 
@@ -95,12 +95,11 @@ class Catalogue:
             self._rows[name] = self.parsed(name).rows
         return self._rows[name]
 
-    def pin(self, name: str) -> None:
-        """Checkpoint a feed's parsed rows to the shared folder so several outputs read them once."""
-        from reelmerge.session import shared_dir
-
-        shared_dir(self.spark)
-        self._rows[name] = self.rows(name).checkpoint(eager=True)
+    def store_parsed(self, name: str) -> ParsedFeed:
+        """Parse a feed once into the shared folder; every table planned from it afterwards reads that."""
+        parsed = store_parsed(self.feed(name), name)
+        self._rows[name] = parsed.rows
+        return parsed
 
     def pin_parents(self) -> None:
         """Store the first line of every title and person key in the shared folder.
@@ -267,9 +266,3 @@ class Catalogue:
         return (self.rows("ratings").join(keys, "title_id", "left")
                 .select("file_name", "line_no", "title_id",
                         F.coalesce("_known", F.lit(False)).alias("title_known")))
-
-
-def keep_links(candidates: DataFrame, title_since: DataFrame, name_since: DataFrame,
-               name_same_dump: bool) -> DataFrame:
-    """Distinct per-dump candidates that pass the parent check (exposed for custom feeds)."""
-    return keep_with_parents(candidates_per_dump(candidates), title_since, name_since, name_same_dump)

@@ -121,22 +121,37 @@ def merge_feeds_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- loads ----------------------------------------------------------------------------
 
 
+def title_tables(cat: Catalogue) -> dict[str, DataFrame]:
+    """Load every title dump and write ``titles``, their ``malformed`` lines and the ``row_counts`` per dump."""
+    parsed = cat.store_parsed("titles")
+    return _written({"titles": cat.titles, "malformed": parsed.malformed,
+                     "row_counts": reports.row_counts("titles", cat.feed("titles"), parsed.parsed)}, "title-load")
+
+
+def name_tables(cat: Catalogue) -> dict[str, DataFrame]:
+    """Load every person dump and write ``names``, their known-for ``links`` and their ``malformed`` lines."""
+    parsed = cat.store_parsed("names")
+    return _written({"names": cat.names, "links": cat.known_for_links, "malformed": parsed.malformed}, "name-load")
+
+
+def rating_tables(cat: Catalogue) -> dict[str, DataFrame]:
+    """Load every rating dump and write ``ratings`` and their ``malformed`` lines."""
+    parsed = cat.store_parsed("ratings")
+    return _written({"ratings": cat.ratings, "malformed": parsed.malformed}, "rating-load")
+
+
+def _written(tables: dict[str, DataFrame], load: str) -> dict[str, DataFrame]:
+    return {name: write_table(table, f"{load}-{name}") for name, table in tables.items()}
+
+
 def load_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every title dump in order into the title table, insert-only; writes and returns the table."""
-    return write_table(Catalogue(spark, tables_dir).titles, "titles")
+    """Every title dump in order into the title table, insert-only (:func:`title_tables` also gives what it set aside)."""
+    return title_tables(Catalogue(spark, tables_dir))["titles"]
 
 
 def load_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every person dump into the person table, and its known-for links into the link table.
-
-    The parsed person feed is checkpointed once to the shared folder and both
-    outputs are planned from it, so the feed is read and parsed once.
-    """
-    cat = Catalogue(spark, tables_dir)
-    cat.pin("names")
-    names = write_table(cat.names, "names")
-    write_table(cat.known_for_links, "links-known-for")
-    return names
+    """Every person dump in order into the person table (:func:`name_tables` also gives the links it adds)."""
+    return name_tables(Catalogue(spark, tables_dir))["names"]
 
 
 def load_known_for_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +170,8 @@ def load_catalogue_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rating dump in order into the rating table; writes and returns it."""
-    return write_table(Catalogue(spark, tables_dir).ratings, "ratings")
+    """Every rating dump in order into the rating table (:func:`rating_tables` also gives its malformed lines)."""
+    return rating_tables(Catalogue(spark, tables_dir))["ratings"]
 
 
 def ratings_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-11-16 00:00:00") -> DataFrame:
@@ -427,14 +442,17 @@ def export_catalogue_jdbc(spark: SparkSession, tables_dir: str, url: str | None
     """Build the four catalogue tables and export each whole to a database, replacing earlier exports.
 
     ``url`` defaults to the session setting ``reelmerge.export.url``; with
-    neither, the tables go to an in-memory Derby database that only this
-    process sees, which checks the round trip without a database server.
+    neither, a local session exports to an in-memory Derby database that only
+    this process sees, which checks the round trip without a database server.
     Returns per table the rows written, rows read back and read-back rows
     equal to no source row.
     """
     from reelmerge.sinks.jdbc import export_tables
 
-    url = url or spark.conf.get("reelmerge.export.url", None) or "jdbc:derby:memory:reelmerge_export;create=true"
+    url = url or spark.conf.get("reelmerge.export.url", None)
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set reelmerge.export.url: executors can't see an in-memory database of the driver")
+    url = url or "jdbc:derby:memory:reelmerge_export;create=true"
     props = dict(properties or {})
     if url.startswith("jdbc:derby:"):
         props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")

@@ -39,20 +39,23 @@ def _line_fates(cat: Catalogue, feed: str) -> DataFrame:
     return parsed.select("dump_at", F.col("reason").isNotNull().alias("malformed"))
 
 
+def row_counts(feed: str, raw: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per dump of one feed: data lines read, malformed and well-formed (header-only dumps give 0)."""
+    lines = parsed.select("dump_at", F.lit(True).alias("data"), F.col("reason").isNotNull().alias("malformed"))
+    headers = raw.filter(F.col("line_no") == 1).select(
+        "dump_at", F.lit(False).alias("data"), F.lit(False).alias("malformed"))
+    return (lines.unionByName(headers).groupBy("dump_at")
+            .agg(_count_if(F.col("data")).alias("rows_read"), _count_if(F.col("malformed")).alias("rows_malformed"))
+            .select(F.lit(feed).alias("feed"), "dump_at", "rows_read", "rows_malformed",
+                    (F.col("rows_read") - F.col("rows_malformed")).alias("rows_well_formed")))
+
+
 def load_row_counts(cat: Catalogue) -> DataFrame:
-    """Per feed and dump: data lines read, malformed and well-formed (header-only dumps give 0)."""
+    """The row counts of all four feeds."""
     out = None
     for feed in FEED_LABELS:
         raw = cat.feed(feed)
-        parsed = parse_lines(data_lines(raw), LAYOUTS[feed]).select(
-            "dump_at", F.lit(True).alias("data"), F.col("reason").isNotNull().alias("malformed"))
-        headers = raw.filter(F.col("line_no") == 1).select(
-            "dump_at", F.lit(False).alias("data"), F.lit(False).alias("malformed"))
-        counts = (parsed.unionByName(headers).groupBy("dump_at")
-                  .agg(_count_if(F.col("data")).alias("rows_read"),
-                       _count_if(F.col("malformed")).alias("rows_malformed"))
-                  .select(F.lit(feed).alias("feed"), "dump_at", "rows_read", "rows_malformed",
-                          (F.col("rows_read") - F.col("rows_malformed")).alias("rows_well_formed")))
+        counts = row_counts(feed, raw, parse_lines(data_lines(raw), LAYOUTS[feed]))
         out = counts if out is None else out.unionByName(counts)
     return out
 

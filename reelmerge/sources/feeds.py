@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions import decimal_text, drop_trailing_cr, int_text, null_if_marker, split_list
+from reelmerge.sinks.tables import write_table
 
 # Feed name -> table holding its raw lines.
 FEED_TABLES = {
@@ -193,6 +194,12 @@ def parse_feed(feed_df: DataFrame, layout: Layout, numbered: bool = False) -> Pa
     return ParsedFeed(layout, parse_lines(lines, layout))
 
 
-def read_parsed(spark: SparkSession, tables_dir: str, feed: str) -> ParsedFeed:
-    """Read and parse one feed of a tables folder."""
-    return parse_feed(read_feed(spark, tables_dir, feed), LAYOUTS[feed])
+def store_parsed(feed_df: DataFrame, feed: str) -> ParsedFeed:
+    """Parse a raw line table once into the shared folder, for loads that take both its rows and its malformed lines.
+
+    Only malformed lines keep their text.
+    """
+    layout = LAYOUTS[feed]
+    parsed = parse_feed(feed_df, layout).parsed
+    parsed = parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+    return ParsedFeed(layout, write_table(parsed, f"parsed-{feed}"))
