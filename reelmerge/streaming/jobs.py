@@ -7,9 +7,8 @@ batch load, whatever order the files arrived in:
 * titles and people keep each key's first well-formed line in load order,
   a streaming ``min_by`` aggregate, so a late file of an earlier dump
   displaces a row first taken from a later one;
-* ratings keep each title's last kept line in load order (``max_by``), the
-  title check being a stream-static join against the title table's
-  ``(title_id, since)`` rows;
+* ratings hold the last line per title and dump, so that a rating waits until
+  the title dump it depends on lands;
 * row counts are a streaming count per feed and dump with no watermark, so
   no late line is ever dropped;
 * links hold their candidates, and the first dump of every title and
@@ -34,8 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmerge.functions.text import KNOWN_FOR, PRINCIPAL
 from reelmerge.operators.links import LINK_COLUMNS, candidates_per_dump, keep_with_parents
 from reelmerge.operators.links import known_for_candidates, principal_candidates
+from reelmerge.operators.merge import pick_per_key
 from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, data_lines, parse_feed, parse_lines
-from reelmerge.streaming.sources import read_version, write_version
+from reelmerge.streaming.sources import read_version, read_versions, write_version
 
 NAME_COLUMNS = [c for c in NAMES.names if c != "known_for_titles"]
 RATING_VALUES = ["average_rating", "num_votes"]
@@ -96,25 +96,42 @@ def start_first_line_table(lines: DataFrame, feed: str, folders: StreamFolders,
                   batch_fn=_write_each_version(folders.table(feed)))
 
 
-def start_rating_table(lines: DataFrame, title_since: DataFrame, folders: StreamFolders,
+def rating_batch(folders: StreamFolders):
+    """The micro-batch step of the rating stream (see :func:`start_rating_table`)."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        titles = parse_feed(batch.filter(F.col("feed") == "titles").drop("feed"), LAYOUTS["titles"]).rows
+        ratings = parse_feed(batch.filter(F.col("feed") == "ratings").drop("feed"), LAYOUTS["ratings"]).rows
+        write_version(titles.groupBy("title_id").agg(F.min("dump_at").alias("since")),
+                      folders.table("rated_titles"), batch_id)
+        write_version(pick_per_key(ratings, ["title_id", "dump_at"], ["file_name", "line_no"], last=True,
+                                   values=["file_name", "line_no", *RATING_VALUES]),
+                      folders.table("staged_ratings"), batch_id)
+        batch.unpersist()
+
+        since = read_versions(spark, folders.table("rated_titles"), batch_id).groupBy("title_id").agg(
+            F.min("since").alias("since"))
+        staged = read_versions(spark, folders.table("staged_ratings"), batch_id)
+        kept = staged.join(since, "title_id").filter(F.col("since") < F.col("dump_at"))
+        write_version(pick_per_key(kept, ["title_id"], LOAD_ORDER, last=True, values=RATING_VALUES),
+                      folders.table("ratings"), batch_id)
+
+    return step
+
+
+def start_rating_table(streams: dict[str, DataFrame], folders: StreamFolders,
                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Rating table of a rating stream.
+    """Rating table of the title and rating streams.
 
-    A rating line counts when its title was stored by a title dump earlier
-    than the line's own dump (``title_since``: one ``(title_id, since)`` row
-    per stored title).  Of the counted lines of a title, the last in load
-    order wins: that is the last line of the latest dump that rated it, as
-    applying the dumps one after another gives.
+    A rating counts when its title was stored by a title dump earlier than its own dump.  Each micro-batch stores only
+    what it brings: the last line per title and dump, and the first dump of each title.  The table is then picked from
+    all that is stored, so a rating waits until the file that defines its title lands.
     """
-    rows = parse_feed(lines, LAYOUTS["ratings"]).rows
-    since = title_since.select("title_id", F.col("since").alias("_since"))
-    kept = rows.join(since, "title_id").filter(F.col("_since") < F.col("dump_at"))
-    order = F.struct(*[F.col(c) for c in LOAD_ORDER])
-    table = (kept.groupBy("title_id")
-             .agg(F.max_by(F.struct(*RATING_VALUES), order).alias("_row"))
-             .select("title_id", *[F.col("_row")[c].alias(c) for c in RATING_VALUES]))
-    return _start(table, "table-ratings", folders, trigger, "complete",
-                  batch_fn=_write_each_version(folders.table("ratings")))
+    parts = [streams[f].withColumn("feed", F.lit(f)) for f in ("titles", "ratings")]
+    return _start(parts[0].unionByName(parts[1]), "table-ratings", folders, trigger, "append",
+                  batch_fn=rating_batch(folders))
 
 
 def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,

@@ -71,3 +71,8 @@ def read_version(spark: SparkSession, folder: str, before: int | None = None) ->
     if not ids:
         return None
     return spark.read.parquet(f"{folder}/batch={ids[-1]}")
+
+
+def read_versions(spark: SparkSession, folder: str, last: int) -> DataFrame:
+    """The rows of every version up to batch id ``last``, for tables whose versions each hold only what a batch brought."""
+    return spark.read.parquet(*[f"{folder}/batch={v}" for v in versions(spark, folder) if v <= last])

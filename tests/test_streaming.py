@@ -50,3 +50,23 @@ def test_late_title_file_displaces_and_restart_resumes(spark):
     assert [(r["line"], r["reason"]) for r in quarantine] == [("bad line", "short_line")]
     batch = {r["title_id"]: r["primary_title"] for r in Catalogue(spark, feeds={"titles": titles}).titles.collect()}
     assert batch == {"tt1": "Earlier", "tt2": "Two"}
+
+
+def test_rating_waits_for_its_title(spark):
+    # The title's file lands after the ratings of later dumps; the first rating dump is older than the title's dump.
+    titles = feed_df(spark, "titles", [(day(3), 0, ["tt1\tmovie\tOne\tOne\t0\t2001\t\\N\t90\tDrama"])])
+    ratings = feed_df(spark, "ratings", [(day(2, 3), 0, ["tt1\t1.0\t1"]), (day(4), 0, ["tt1\t5.0\t5", "tt1\t6.0\t6"])])
+    root = tempfile.mkdtemp(prefix="stream-")
+    folders = jobs.StreamFolders(output=os.path.join(root, "out"), checkpoints=os.path.join(root, "cp"))
+    incoming = {feed: os.path.join(root, feed) for feed in ("titles", "ratings")}
+    os.makedirs(incoming["titles"])
+
+    def run():
+        streams = {feed: landed_lines(spark, folder) for feed, folder in incoming.items()}
+        jobs.await_all([jobs.start_rating_table(streams, folders)])
+        return [tuple(r) for r in jobs.current_table(spark, folders, "ratings").collect()]
+
+    _land(ratings, incoming["ratings"])
+    assert run() == []
+    _land(titles, incoming["titles"])
+    assert run() == [("tt1", 6.0, 6)]
