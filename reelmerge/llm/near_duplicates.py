@@ -11,7 +11,8 @@ Steps, each a Spark job over written tables:
 1. ``sketch_documents``: one pass over the texts gives set size, set fingerprint, compact sketch and block hashes.
 2. ``shared_blocks``: block hashes are regrouped; those of a single document go.
 3. ``candidate_pairs``: documents that share a block are compared by compact sketch inside tasks.  Only pairs within
-   the limit leave a task, and a first round leaves out pairs that a common neighbour would connect anyway.
+   the limit leave a task, and a first round leaves out pairs that a common neighbour would connect anyway.  Blocks
+   above ``BLOCK_SETS`` sets are cut into parts, so that many near copies are compared by many tasks.
 4. ``verified_links``: exact Jaccard similarity over the sets of the documents in question.
 5. A second round goes back to what was left out and compares the sets that are still in different components, so no
    link is lost.
@@ -36,6 +37,7 @@ from reelmerge.sinks.tables import write_table
 SEEDS = 6
 BUCKET_BYTES = 8 << 20
 PACKED_ROWS = 1000
+BLOCK_SETS = 1000
 
 
 class Bands:
@@ -221,79 +223,122 @@ def _folded(sketches: list[bytes], width: int) -> np.ndarray:
     return rows
 
 
-def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray | None, percent: int):
+def _close_pairs(sketches: np.ndarray, sizes: np.ndarray, percent: int):
     """Pairs of members whose sketches are within the limit of their sizes, and what was left out.
 
-    Without groups, pairs with a common earlier partner are left out, and such partners are returned with all their
-    followers; else pairs of one group are left out for good.
+    Pairs with a common earlier partner are left out, and such partners are returned with all their followers.
     """
-    count, pairs, leaders = len(sizes), [], set()
-    lead = np.full(count, -1)
-    rows = range(count)
-    if group is not None:  # pairs inside the largest group are never asked for, so its members needn't take a turn
+    pairs, leaders = [], set()
+    lead = np.full(len(sizes), -1)
+    for i in range(len(sizes)):
+        apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(apart <= (100 - percent) * (sizes[i + 1:] + sizes[i]) // (100 + percent)) + i + 1
+        own = lead[i] if lead[i] >= 0 else i
+        new = near[lead[near] != own]
+        if len(new) < len(near):
+            leaders.add(own)
+        lead[new[lead[new] < 0]] = own
+        pairs.extend((i, j) for j in new)
+    return pairs, [(leader, i) for leader in leaders for i in (leader, *np.flatnonzero(lead == leader))]
+
+
+def _close_strangers(sketches: np.ndarray, sizes: np.ndarray, group: np.ndarray, side: np.ndarray, percent: int):
+    """Pairs of members of different groups whose sketches are within the limit: across both sides, or within side 0."""
+    if side.any():
+        rows, others = np.flatnonzero(side == 2), np.flatnonzero(side == 1)
+    else:  # pairs inside the largest group are never asked for, so its members needn't take a turn
         names, found = np.unique(group, return_counts=True)
-        rows = np.flatnonzero(group != names[found.argmax()])
+        rows, others = np.flatnonzero(group != names[found.argmax()]), np.arange(len(sizes))
+    theirs, pairs = sketches[others], []
     for i in rows:
-        first = 0 if group is not None else i + 1
-        apart = np.bitwise_count(sketches[first:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(apart <= (100 - percent) * (sizes[first:] + sizes[i]) // (100 + percent)) + first
-        if group is None:
-            own = lead[i] if lead[i] >= 0 else i
-            new = near[lead[near] != own]
-            if len(new) < len(near):
-                leaders.add(own)
-            near = new
-            lead[near[lead[near] < 0]] = own
-        else:
-            near = near[group[near] != group[i]]
-        pairs.extend((i, j) for j in near)
-    return pairs, [(leader, i) for leader in leaders for i in (leader, *np.flatnonzero(lead == leader))]
+        apart = np.bitwise_count(theirs ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = (apart <= (100 - percent) * (sizes[others] + sizes[i]) // (100 + percent)) & (group[others] != group[i])
+        pairs.extend((i, j) for j in others[near])
+    return pairs
+
+
+def cut_blocks(shared: DataFrame) -> DataFrame:
+    """Deal the sets of each block above ``BLOCK_SETS`` into parts of about that size, twice over: adds ``part, side``.
+
+    Two dealings, the same ones in all blocks, put near copies of different parts in touch through common partners.
+    """
+    parts = f"cast(pow(2, ceil(log2(members / {BLOCK_SETS}))) as long)"
+    part = F.expr(f"explode(if(members > {BLOCK_SETS}, array(pmod(xxhash64(set_print), {parts}), "
+                  f"{parts} + pmod(xxhash64(set_print, 1), {parts})), array(0L)))")
+    return shared.select("*", part.alias("part"), F.lit(0).alias("side"))
+
+
+def cut_mixed_blocks(shared: DataFrame) -> DataFrame:
+    """Keep blocks with several components, and cut those above ``BLOCK_SETS`` sets: adds ``members, part, side``.
+
+    Each ``part`` is a pair of cuts, with the sets of either on ``side`` 1 and 2, or one cut with itself (side 0).  All
+    pairs of different components meet.  The largest component has cuts of its own, which don't meet each other.
+    """
+    counts = shared.groupBy("block", "component").agg(F.count("*").alias("sets"))
+    blocks = counts.groupBy("block").agg(F.sum("sets").alias("members"), F.max(F.struct("sets", "component")).alias("main"))
+    blocks = blocks.filter("main.sets < members").selectExpr(
+        "block", "members", f"if(members > {BLOCK_SETS}, main.component, null) as main",
+        f"if(members > {BLOCK_SETS}, ceil(main.sets / {BLOCK_SETS}), 0L) as inner_cuts",
+        f"if(members > {BLOCK_SETS}, ceil((members - main.sets) / {BLOCK_SETS}), 1L) as outer_cuts")
+    blocks = write_table(blocks, "mixed-block-sizes")  # a join with a written table can split the rows of a large block
+    rows = write_table(shared.join(blocks, "block"), "mixed-blocks")
+    rows = rows.withColumn("own", F.expr("if(component <=> main, pmod(xxhash64(set_print), inner_cuts), "
+                                         "inner_cuts + pmod(xxhash64(set_print), outer_cuts))"))
+    rows = rows.withColumn("other", F.expr(
+        "explode(sequence(if(own < inner_cuts, inner_cuts, 0L), inner_cuts + outer_cuts - 1))"))
+    return rows.select("block", "set_print", "component", "members",
+                       F.expr("shiftleft(least(own, other), 32) | greatest(own, other)").alias("part"),
+                       F.expr("case when own = other then 0 when own < other then 1 else 2 end").alias("side"))
 
 
 def candidate_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
     """Pairs of sets that share a block and whose compact sketches allow a link: ``a < b``, perhaps repeated.
 
     ``sets`` has ``set_print, n_shingles, sketch``.  Pairs that a common partner may connect are left out; rows with
-    a ``block`` name such a partner as ``a`` and each of the sets around it as ``b``.  With ``groups`` (``node,
-    component``), all pairs of different components are returned, and no others.
+    a ``block`` name such a partner as ``a`` and each of the sets around it as ``b``.  Of blocks above ``BLOCK_SETS``
+    members, pairs in different parts are left out too, and no such rows are given: the whole block is still to be
+    compared.  With ``groups`` (``node, component``), all pairs of different components are returned, and no others.
     """
-    if groups is None:
-        shared = shared.withColumn("component", F.lit(None).cast("long"))
-    else:
+    split = groups is not None
+    if split:
         shared = shared.join(groups.withColumnRenamed("node", "set_print"), "set_print", "left")
-        shared = shared.withColumn("component", F.coalesce("component", "set_print"))
-        mixed = shared.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        shared = write_table(shared.join(mixed.filter("low <> high").select("block"), "block"), "mixed-blocks")
+        shared = cut_mixed_blocks(shared.withColumn("component", F.coalesce("component", "set_print")))
+    else:
+        shared = cut_blocks(shared.withColumn("component", F.lit(None).cast("long")))
     weight = shared.groupBy("set_print").agg(F.sum("members").alias("weight"))
     rows = shared.join(weight, "set_print").join(sets, "set_print")
     lengths = sets.select("set_print", F.length("sketch").alias("bytes"))
     total = shared.join(lengths, "set_print").agg(F.sum(F.col("bytes") + 64)).first()[0] or 0
     buckets = 12 + total // BUCKET_BYTES
-    split = groups is not None
+    largest = BLOCK_SETS
 
     def compare(table: pa.Table) -> pa.Table:
-        block = table.column("block").to_numpy()
-        order = np.lexsort((-table.column("weight").to_numpy(), block))
-        block = block[order]
+        block, part = table.column("block").to_numpy(), table.column("part").to_numpy()
+        order = np.lexsort((-table.column("weight").to_numpy(), part, block))
+        block, part = block[order], part[order]
         prints, sizes = table.column("set_print").to_numpy()[order], table.column("n_shingles").to_numpy()[order]
+        members, side = table.column("members").to_numpy()[order], table.column("side").to_numpy()[order]
         component = table.column("component").to_numpy()[order] if split else None
         sketches = table.column("sketch")
-        edge = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
+        edge = np.flatnonzero(np.concatenate(([True], (block[1:] != block[:-1]) | (part[1:] != part[:-1]), [True])))
         found, unfinished = set(), []
         for begin, end in zip(edge[:-1], edge[1:]):
             width = _bands(percent).width(int(block[begin]) & 0xFF)
             bits = _folded([sketches[int(i)].as_py() for i in order[begin:end]], width)
             own = prints[begin:end]
-            group = component[begin:end] if split else None
-            pairs, around = _close_pairs(bits, sizes[begin:end], group, percent)
+            if split:
+                pairs = _close_strangers(bits, sizes[begin:end], component[begin:end], side[begin:end], percent)
+            else:
+                pairs, around = _close_pairs(bits, sizes[begin:end], percent)
+                if members[begin] <= largest:
+                    unfinished.extend((own[i], own[j], block[begin]) for i, j in around)
             found.update((min(own[i], own[j]), max(own[i], own[j]), None) for i, j in pairs)
-            unfinished.extend((own[i], own[j], block[begin]) for i, j in around)
         a, b, where = zip(*found, *unfinished) if found or unfinished else ((), (), ())
         release_memory()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "block": pa.array(where, pa.int64())})
 
-    rows = rows.select("block", "set_print", "n_shingles", "sketch", "weight", "component")
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+    rows = rows.select("block", "part", "side", "members", "set_print", "n_shingles", "sketch", "weight", "component")
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("block", "part"), F.lit(buckets)))
     return bucketed.groupBy("bucket").applyInArrow(compare, "a long, b long, block long")
 
 
@@ -344,11 +389,12 @@ def _sets_and_components(documents: DataFrame, shingle_words: int, percent: int)
     first = write_table(compared.filter("block is null").select("a", "b").distinct(), "first-pairs")
     links = write_table(verified_links(documents, classes, first, shingle_words, percent), "first-links")
     groups = write_table(connected_components(links), "first-groups")
-    # What stands around a common partner is compared as a block of its own, in the same band (the low byte).
+    # What stands around a common partner is compared as a block of its own, in the same band (the low byte).  Blocks that
+    # were cut are compared whole.
     around = compared.filter("block is not null").select(
-        F.expr("(xxhash64(block, a) & -256L) | (block & 255L)").alias("block"), F.col("b").alias("set_print"),
-        F.lit(1).cast("long").alias("members"))
-    second = candidate_pairs(around, sets, groups, percent).select("a", "b").distinct()
+        F.expr("(xxhash64(block, a) & -256L) | (block & 255L)").alias("block"), F.col("b").alias("set_print"))
+    cut = shared.filter(F.col("members") > BLOCK_SETS).select("block", "set_print")
+    second = candidate_pairs(around.unionByName(cut), sets, groups, percent).select("a", "b").distinct()
     second = write_table(second.join(first, ["a", "b"], "left_anti"), "second-pairs")
     more = write_table(verified_links(documents, classes, second, shingle_words, percent), "second-links")
     if not more.isEmpty():

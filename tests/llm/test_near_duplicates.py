@@ -3,6 +3,7 @@
 import random
 import re
 
+from reelmerge.llm import near_duplicates as nd
 from reelmerge.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, component_id string, a int"
@@ -71,6 +72,29 @@ def test_group_of_near_copies_around_a_hub(spark):
     assert sorted(map(tuple, got)) == brute_force(rows, 4, 85)
 
 
+def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_SETS", 20)
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    close_pairs = nd._close_pairs
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        text = list(base)
+        for k in rng.sample(range(60), rng.choice([0, 1, 2, 3, 5])):
+            text[k] = f"x{i}-{k}"
+        rows.append((i + 5, " ".join(text), "", 0))
+
+    def counted(sketches, sizes, percent):
+        (large if len(sizes) > 80 else small).add(1)
+        return close_pairs(sketches, sizes, percent)
+
+    monkeypatch.setattr(nd, "_close_pairs", counted)
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 4, 85)
+    assert small.value > 0 and large.value == 0
+
+
 def test_odd_rows_and_one_kept_per_group(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(None, long, "x", 1), (3, long, "y", 1), (3, long, "y", 1), (9, long + " end", "z", 2), (4, None, "n", 3)]
