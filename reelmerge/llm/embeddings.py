@@ -16,6 +16,7 @@ from reelmerge.llm.components import connected_components
 from reelmerge.sinks.tables import write_table
 
 BLOCK = 1500
+PAIRS = 100_000
 
 
 def spherical_k_means(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
@@ -76,24 +77,30 @@ def _cells(vectors: DataFrame, centroids: dict, margin: float) -> DataFrame:
     return vectors.select("group", "embedding", "vector_key", "copies").mapInArrow(assign, schema)
 
 
+def _earlier_cells(cells: list[list[int]], cell: int) -> np.ndarray:
+    """One row of bits per vector: which of the cells below ``cell`` it is in."""
+    place = {c: i for i, c in enumerate(sorted({c for own in cells for c in own if c < cell}))}
+    flags = np.zeros((len(cells), len(place)), dtype=bool)
+    for row, own in zip(flags, cells):
+        row[[place[c] for c in own if c < cell]] = True
+    return np.packbits(flags, axis=1)
+
+
 def _compare(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
         """Links of a cell's block pair: weights per vector, and a forest with the same components as the links."""
         keys, copies = table.column("vector_key").to_numpy(), table.column("copies").to_numpy()
         cell, side = table.column("cell").to_numpy(), table.column("side").to_numpy()
-        cells = table.column("cells").to_pylist()
         left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)  # side 0: a block with itself
         unit = _unit(table.column("embedding").combine_chunks())
         a, b = np.nonzero(unit[left] @ unit[right].T >= threshold)
         a, b = left[a], right[b]
         keep = (a < b) if (side == 0).all() else np.ones(len(a), dtype=bool)
-        home = np.array([c[0] for c in cells])
-        # A pair can meet in either one's nearest cell, and counts in the smaller of those; elsewhere it isn't counted.
-        has = [set(c) for c in cells]
-        for i in np.flatnonzero(keep & ((home[a] != cell[0]) | (home[b] != cell[0]))):
-            x, y = a[i], b[i]
-            met = [h for h, other in ((home[x], y), (home[y], x)) if h in has[other]]
-            keep[i] = bool(met) and min(met) == cell[0]
+        a, b = a[keep], b[keep]
+        # A pair that meets in several cells counts in the smallest of them.
+        earlier = _earlier_cells(table.column("cells").to_pylist(), cell[0])
+        first = [~(earlier[a[i:i + PAIRS]] & earlier[b[i:i + PAIRS]]).any(axis=1) for i in range(0, len(a), PAIRS)]
+        keep = np.concatenate([np.zeros(0, dtype=bool), *first])
         a, b = a[keep], b[keep]
         links = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
         root = np.arange(len(keys))

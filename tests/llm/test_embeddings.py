@@ -53,3 +53,13 @@ def test_equals_brute_force(spark, monkeypatch):
     found = em.near_duplicate_vectors(docs, cell_rows=60).agg({"n_links": "sum"}).first()[0]
     assert found >= 0.95 * sum(r["n_links"] for r in got)
     assert em.near_duplicate_vectors(docs.limit(0)).count() == 0
+
+
+def test_pair_that_meets_only_in_a_cell_nearest_to_neither(spark, monkeypatch):
+    def at(*degrees):
+        return np.stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], axis=1)
+
+    monkeypatch.setattr(em, "_centroids", lambda *_: {"1:2": at(-20, 0, 20)})
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(at(-10.6, 10.6, 60, 61))]
+    got = em.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).drop("kept").collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 0.93) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2)]
