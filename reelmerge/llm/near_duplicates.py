@@ -146,7 +146,8 @@ def _print_of(shingles: np.ndarray) -> int:
 def sketch_documents(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Set size, fingerprint, compact sketch and block hashes of every document.
 
-    Sketch and hashes are null in rows whose set an earlier row of the same task has: copies add nothing to the join.
+    Sketch and hashes are null in rows without a ``doc_id``, and in those whose set an earlier row of the same task has:
+    copies add nothing to the join.
     """
 
     def sketch(batches):
@@ -154,9 +155,10 @@ def sketch_documents(documents: DataFrame, shingle_words: int, percent: int) ->
         seen = set()
         for batch in batches:
             rows = []
-            for shingles in _shingle_sets(batch.column("text"), shingle_words):
+            named = batch.column("doc_id").is_valid().to_pylist()
+            for has_id, shingles in zip(named, _shingle_sets(batch.column("text"), shingle_words), strict=True):
                 key = _print_of(shingles) if len(shingles) else None
-                new = key is not None and key not in seen
+                new = has_id and key is not None and key not in seen
                 if new:
                     seen.add(key)
                 rows.append((len(shingles), key, compact_sketch(shingles, percent) if new else None,

@@ -98,7 +98,7 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
 def test_odd_rows_and_one_kept_per_group(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(None, long, "x", 1), (3, long, "y", 1), (3, long, "y", 1), (9, long + " end", "z", 2), (4, None, "n", 3)]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)  # the row without an id comes first in the one task
     got = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, None), (3, 3), (3, 3), (9, 3), (4, 4)], key=str)
     kept = keep_one_per_group(docs)
