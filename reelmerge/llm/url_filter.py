@@ -49,12 +49,13 @@ def host_links(pages: DataFrame) -> DataFrame:
         .groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 20,
+def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
               tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank: ``host, rank`` from seeds ``host, weight`` along ``source, target, links``.
 
-    Rank that reaches a host without links goes back to the seeds.  Stops when no rank changes by more than
-    ``tolerance``, or after ``rounds``.  Hosts that no rank reaches are absent.
+    Rank that reaches a host without links goes back to the seeds.  That raises all ranks by one factor, so it is left
+    out on the way and the ranks are scaled to a sum of 1 at the end.  Stops when no new host was reached and no rank
+    grew by more than ``tolerance`` of itself; none can then grow faster later.  Hosts that no rank reaches are absent.
     """
     total = seeds.agg(F.sum("weight")).first()[0]
     seeds = seeds.filter("weight > 0").select("host", (F.col("weight") / F.lit(float(total or 1))).alias("seed"))
@@ -64,18 +65,18 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds:
     out = edges.groupBy("source").agg(F.sum("links").alias("all"))
     shares = write_table(edges.join(out, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share")),
                          "link-shares")
-    for _ in range(rounds):
+    while True:
         sent = ranks.withColumnRenamed("host", "source").join(shares, "source")
         flows = sent.groupBy(F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("flow"))
-        kept = flows.agg(F.sum("flow")).first()[0] or 0.0
-        rank = F.coalesce("flow", F.lit(0.0)) * damping + F.coalesce("seed", F.lit(0.0)) * (1 - damping * kept)
+        rank = F.coalesce("flow", F.lit(0.0)) * damping + F.coalesce("seed", F.lit(0.0))
         after = write_table(flows.join(seeds, "host", "full").select("host", rank.alias("rank")), "host-ranks")
-        change = after.withColumnRenamed("rank", "new").join(ranks, "host", "full").agg(
-            F.max(F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("rank", F.lit(0.0))))).first()[0]
+        grown = after.withColumnRenamed("rank", "new").join(ranks, "host", "left").filter(
+            F.col("rank").isNull() | (F.col("new") - F.col("rank") > tolerance * F.col("new")))
         ranks = after
-        if (change or 0.0) <= tolerance:
+        if grown.isEmpty():
             break
-    return ranks
+    whole = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("host", (F.col("rank") / F.lit(whole)).alias("rank"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], balance: float = 1.0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from reelmerge.llm.url_filter import Rule, judge_pages
+from reelmerge.llm.url_filter import Rule, judge_pages, propagate
 
 RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 
@@ -37,3 +37,12 @@ def test_rules_and_link_graph(spark):
     assert [got[i]["verdict"] for i in (11, 12, 15, 7, 4)] == ["allow", "block", "block", "allow", "allow"]
     assert judge_pages(pages.limit(0), RULES).count() == 0
     assert {r["verdict"] for r in judge_pages(pages, []).collect()} == {"allow"}
+
+
+def test_small_ranks_travel_to_the_end_of_a_long_chain(spark):
+    seeds = spark.createDataFrame([("large", 10**7), ("h0", 1)], "host string, weight long")
+    edges = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(22)], "source string, target string, links long")
+    ranks = {r["host"]: r["rank"] for r in propagate(seeds, edges).collect()}
+    assert ranks.keys() == {"large", *(f"h{i}" for i in range(23))}
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    assert all(abs(ranks[f"h{i + 1}"] / ranks[f"h{i}"] - 0.85) < 1e-9 for i in range(22))
