@@ -13,6 +13,8 @@ from reelmerge.llm import (
     packing,
     personal_data,
     quality,
+    sharding,
+    source_divergence,
     tokens,
     url_filter,
     warc,
@@ -97,3 +99,24 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page allowed or blocked by URL rules, or else by its host's standing in the link graph."""
     return url_filter.judge_pages(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard by the consistent hash of its id, its place there, and its shard once one more is added.
+
+    ``size`` counts the text's bytes and the 8 of the id; ``text_crc32`` lets a reader check what arrived.
+    """
+    rows = _table(spark, tables_dir, "documents").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.expr("cast(coalesce(octet_length(text), 0) + 8 as long)").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.assign_shards(rows, "doc_id", SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))

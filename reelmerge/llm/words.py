@@ -2,7 +2,7 @@
 
 A batch of texts is walked in slices of a few hundred kilobytes, so that a task's working memory depends on the slice
 and on its longest text, not on the number of rows in a batch.  Words are maximal runs of bytes outside a separator
-class; A-Z count as a-z.  Words are compared by 64-bit hashes.
+class; A-Z count as a-z unless a caller asks for ``cased`` words.  Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
 
-# Separators of the two kinds of words in use: ASCII white space, and every ASCII character but digits and letters.
+# Separators of the kinds of words in use: ASCII white space, every ASCII character but digits and letters, and every one
+# but letters.
 WHITE_SPACE = [0x20, *range(0x09, 0x0E)]
 NOT_ALPHANUMERIC = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
+NOT_LETTERS = [*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -39,13 +41,9 @@ def separator_table(separators: list[int]) -> np.ndarray:
     return table
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+_CASED_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_VALUES = _CASED_VALUES.copy()
+_VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -73,7 +71,7 @@ class Words:
     ``bounds[i]:bounds[i + 1]`` are the words of text ``i``; ``starts`` and ``ends`` are byte positions in the slice.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, cased: bool = False):
         n = len(data)
         apart = np.ones(n + 2, dtype=bool)
         apart[1:-1] = separators[data]
@@ -84,7 +82,7 @@ class Words:
         self.starts = np.flatnonzero(inside[1:-1] & before[:n])
         self.ends = np.flatnonzero(inside[1:-1] & after[1:]) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.hashes = range_hashes(_VALUES[data], self.starts, self.ends)
+        self.hashes = range_hashes((_CASED_VALUES if cased else _VALUES)[data], self.starts, self.ends)
 
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
