@@ -177,9 +177,11 @@ _PAIR = np.dtype([("block", "<u8"), ("set_print", "<i8")])
 
 
 def shared_blocks(sketches: DataFrame) -> DataFrame:
-    """Block hashes that several different sets have: ``block, set_print, members``.
+    """Blocks that several different sets have: ``block, set_print, members``.
 
-    Hashes travel packed, one row per task and bucket of hashes.
+    Hashes travel packed, one row per task and bucket of hashes.  Near copies share many blocks, and blocks of one band
+    with the same members ask for the same comparisons.  So a block is named after its members from here on, and blocks
+    of one name become one.  Should two different blocks ever get one name, their sets are compared together.
     """
     total = sketches.agg(F.sum(F.length("blocks"))).first()[0] or 0
     buckets = 12 + 2 * total // BUCKET_BYTES
@@ -208,13 +210,23 @@ def shared_blocks(sketches: DataFrame) -> DataFrame:
             pairs = pairs[np.concatenate(([True], pairs[1:] != pairs[:-1]))]
         _, where, members = np.unique(pairs["block"], return_inverse=True, return_counts=True)
         members = members[where] if len(pairs) else np.zeros(0, dtype=np.int64)
-        keep = members > 1
-        return pa.table({"block": pairs["block"][keep].view(np.int64), "set_print": pairs["set_print"][keep],
+        pairs, members = pairs[members > 1], members[members > 1]
+        begins = np.flatnonzero(np.concatenate((pairs["block"][:1] == pairs["block"][:1],
+                                                pairs["block"][1:] != pairs["block"][:-1])))
+        if not len(begins):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("block", "set_print", "members")})
+        names = words.mix(np.add.reduceat(words.mix(pairs["set_print"].view(np.uint64), 23), begins))
+        names = names & ~np.uint64(0xFF) | pairs["block"][begins] & np.uint64(0xFF)
+        first = np.zeros(len(begins), dtype=bool)
+        first[np.unique(names, return_index=True)[1]] = True
+        lengths = members[begins]
+        keep = np.repeat(first, lengths)
+        return pa.table({"block": np.repeat(names, lengths)[keep].view(np.int64), "set_print": pairs["set_print"][keep],
                          "members": members[keep].astype(np.int64)})
 
     packed = sketches.filter("length(blocks) > 0").select("set_print", "blocks").mapInArrow(
         returning_memory(pack), "bucket long, pairs binary")
-    return packed.groupBy("bucket").applyInArrow(share, "block long, set_print long, members long")
+    return packed.groupBy("bucket").applyInArrow(share, "block long, set_print long, members long").distinct()
 
 
 def _folded(sketches: list[bytes], width: int) -> np.ndarray:
