@@ -47,6 +47,14 @@ def known_for_candidates(name_rows: DataFrame) -> DataFrame:
         F.lit(KNOWN_FOR).alias("relation_type"))
 
 
+def crew_candidates(crew_rows: DataFrame) -> DataFrame:
+    """Credits of parsed crew lines, one per listed director and writer: both IDs trimmed."""
+    lists = [crew_rows.select("dump_at", "title_id", F.lit(role).alias("role"), F.explode(column).alias("item"))
+             for role, column in (("director", "directors"), ("writer", "writers"))]
+    return lists[0].unionByName(lists[1]).select(
+        "dump_at", strip_space("title_id").alias("title_id"), strip_space("item").alias("name_id"), "role")
+
+
 def candidates_per_dump(candidates: DataFrame) -> DataFrame:
     """Distinct ``(dump_at, title_id, name_id, relation_type)``: repeats within a load collapse.
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from reelmerge.operators.links import (
     LINK_COLUMNS,
     candidates_per_dump,
+    crew_candidates,
     explode_list,
     known_for_candidates,
     parent_presence,
@@ -34,6 +35,8 @@ from reelmerge.operators.links import (
 from reelmerge.operators.merge import pick_per_key
 from reelmerge.sinks.tables import write_table
 from reelmerge.sources.feeds import (
+    AKAS,
+    EPISODES,
     LAYOUTS,
     LOAD_ORDER,
     NAMES,
@@ -63,7 +66,7 @@ def load_kind(ingestion_type):
 
 
 class Catalogue:
-    """Lazily planned loads over the four feed tables of one folder.
+    """Lazily planned loads over the feed tables of one folder.
 
     ``feeds`` maps a feed name to its raw line table; by default each is read
     from ``tables_dir``.  Tables are plans, not data: nothing runs until a
@@ -108,8 +111,24 @@ class Catalogue:
         tables, so storing them lets a job that writes several of those read
         and parse the title and person feeds once.
         """
-        self.__dict__["title_firsts"] = write_table(self.title_firsts, "title-firsts")
-        self.__dict__["name_firsts"] = write_table(self.name_firsts, "name-firsts")
+        for kind, key in (("title", "title_id"), ("name", "name_id")):
+            firsts = write_table(getattr(self, f"{kind}_firsts"), f"{kind}-firsts")
+            self.__dict__[f"{kind}_firsts"] = firsts
+            self.__dict__[f"{kind}_since"] = firsts.select(key, F.col("dump_at").alias("since"))
+
+    def continue_from(self, titles: DataFrame, names: DataFrame) -> None:
+        """Plan the loads on top of stored tables: their titles and people are known from the start, and only others are new.
+
+        The new ones are written, as :meth:`pin_parents` does.  A feed that this catalogue lacks brings none.
+        """
+        for kind, key, stored in (("title", "title_id", titles), ("name", "name_id", names)):
+            known = stored.select(key, F.timestamp_seconds(F.lit(0)).alias("since"))
+            if f"{kind}s" in self._feeds:
+                new = getattr(self, f"{kind}_firsts").join(stored.select(key), key, "left_anti")
+                new = write_table(new, f"new-{kind}s")
+                self.__dict__[f"{kind}_firsts"] = new
+                known = known.unionByName(new.select(key, F.col("dump_at").alias("since")))
+            self.__dict__[f"{kind}_since"] = known
 
     def split_lines(self, name: str) -> DataFrame:
         """Every data line split into raw fields, numbered in load order."""
@@ -251,6 +270,35 @@ class Catalogue:
         """The link table after every person and principals load."""
         return self.kept_links.select(*LINK_COLUMNS).distinct()
 
+    # -- crew, episodes, alternative titles -------------------------------------
+
+    def _of_known_titles(self, rows: DataFrame, key: str = "title_id") -> DataFrame:
+        """Rows whose title was stored by an earlier title dump than their own."""
+        since = self.title_since.select(F.col("title_id").alias(key), F.col("since").alias("_since"))
+        return rows.join(since, key).filter(F.col("_since") < F.col("dump_at")).drop("_since")
+
+    @property
+    def crew(self) -> DataFrame:
+        """Who directed and who wrote each title, as a set: credits whose title and person were stored before."""
+        credits = crew_candidates(self.rows("crew")).distinct()
+        checked = parent_presence(credits, self.title_since, self.name_since, name_same_dump=False)
+        return checked.filter("title_ok AND name_ok").select("title_id", "name_id", "role").distinct()
+
+    @property
+    def episodes(self) -> DataFrame:
+        """Each episode's place in its series, from its first line whose title and series were stored before.
+
+        One series may have a large share of all lines; its join key is split by adaptive execution.
+        """
+        kept = self._of_known_titles(self._of_known_titles(self.rows("episodes")), "parent_title_id")
+        return pick_per_key(kept, ["title_id"], LOAD_ORDER, values=EPISODES.names[1:])
+
+    @property
+    def alternative_titles(self) -> DataFrame:
+        """The names of each stored title by ``ordering``; the first line of each wins."""
+        kept = self._of_known_titles(self.rows("akas"))
+        return pick_per_key(kept, ["title_id", "ordering"], LOAD_ORDER, values=AKAS.names[2:])
+
     # -- other views ----------------------------------------------------------
 
     def genres(self) -> DataFrame:
@@ -262,7 +310,7 @@ class Catalogue:
 
     def known_title_flags(self) -> DataFrame:
         """Every well-formed rating line with whether its title is in the full title table."""
-        keys = self.titles.select("title_id", F.lit(True).alias("_known"))
+        keys = self.title_since.select("title_id", F.lit(True).alias("_known"))
         return (self.rows("ratings").join(keys, "title_id", "left")
                 .select("file_name", "line_no", "title_id",
                         F.coalesce("_known", F.lit(False)).alias("title_known")))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from reelmerge.operators.links import LINK_COLUMNS
 from reelmerge.operators.merge import insert_new, pick_per_key, rows_differing, set_union, upsert
-from reelmerge.plans import reports
+from reelmerge.plans import reports, title_pages
 from reelmerge.plans.catalogue import NAME_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, Catalogue, load_kind
+from reelmerge.plans.stored import Merged, merge_dumps
 from reelmerge.functions import relation_code, strip_space
 from reelmerge.sinks.tables import write_table
-from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, parse_feed
+from reelmerge.sources.dump_files import read_downloads
+from reelmerge.sources.feeds import FEED_TABLES, LAYOUTS, LOAD_ORDER, parse_feed
 
 log = logging.getLogger(__name__)
 
@@ -242,24 +244,122 @@ def requested_catalogue(spark: SparkSession, tables_dir: str) -> Catalogue:
 def load_requested_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Write the title, person, rating and link tables that the accepted load requests give, and their bad lines."""
     cat = requested_catalogue(spark, tables_dir)
-    cat.pin_parents()
-    tables = {"titles": cat.titles, "names": cat.names, "ratings": cat.ratings, "links": cat.links}
-    written = {name: write_table(table, f"requested-{name}") for name, table in tables.items()}
+    written = write_catalogue(cat, "requested")
     write_table(reports.malformed_lines(cat), "requested-quarantine")
     return written
 
 
+def write_catalogue(cat: Catalogue, load: str) -> dict[str, DataFrame]:
+    """Write the title, person, rating and link tables of a catalogue."""
+    cat.pin_parents()
+    return _written({"titles": cat.titles, "names": cat.names, "ratings": cat.ratings, "links": cat.links}, load)
+
+
+def in_one_table(tables: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """Rows of several tables together: ``table_name`` tells them apart, and columns that a table lacks are null."""
+    out = None
+    for name, table in tables.items():
+        table = table.withColumn("table_name", F.lit(name))
+        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
+    return out.select(columns)
+
+
 REQUESTED_COLUMNS = ["table_name", "title_id", "name_id", "relation_type", *TITLE_COLUMNS[1:], *NAME_COLUMNS[1:],
                      "average_rating", "num_votes"]
 
 
 def load_requests_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four tables built from only the dumps that accepted load requests name, in one: ``table_name`` tells them apart."""
-    out = None
-    for name, table in load_requested_tables(spark, tables_dir).items():
-        table = table.withColumn("table_name", F.lit(name))
-        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
-    return out.select(REQUESTED_COLUMNS)
+    return in_one_table(load_requested_tables(spark, tables_dir), REQUESTED_COLUMNS)
+
+
+def load_downloads(spark: SparkSession, files: dict) -> DataFrame:
+    """Load downloaded dump files, given by path with their dump times, into the four typed tables.
+
+    The tables and the malformed lines are written to the shared folder.  Returns the tables in one.
+    """
+    cat = Catalogue(spark, feeds=read_downloads(spark, files))
+    tables = write_catalogue(cat, "downloaded")
+    write_table(reports.malformed_lines(cat), "downloaded-quarantine")
+    return in_one_table(tables, REQUESTED_COLUMNS)
+
+
+# -- new dumps on top of stored tables --------------------------------------------------
+
+
+def _feeds_around(spark: SparkSession, tables_dir: str, since: str, feeds) -> tuple[dict, dict]:
+    """The feeds' dumps before ``since`` (UTC), and the others."""
+    cat, at = Catalogue(spark, tables_dir), F.lit(f"{since}+00:00").cast("timestamp")
+    return ({feed: cat.feed(feed).filter(F.col("dump_at") < at) for feed in feeds},
+            {feed: cat.feed(feed).filter(F.col("dump_at") >= at) for feed in feeds})
+
+
+def merge_new_dumps(spark: SparkSession, tables_dir: str, since: str) -> Merged:
+    """Store the tables of the dumps before ``since``, then merge all later dumps into them."""
+    before, after = _feeds_around(spark, tables_dir, since, ("titles", "names", "principals", "ratings"))
+    return merge_dumps(after, write_catalogue(Catalogue(spark, feeds=before), "stored"))
+
+
+def load_new_dumps(spark: SparkSession, tables_dir: str, since: str = "2026-11-23 00:00:00") -> DataFrame:
+    """The rows that the dumps from ``since`` on add to the stored tables or change there."""
+    return in_one_table(merge_new_dumps(spark, tables_dir, since).changes,
+                        ["table_name", "change", *REQUESTED_COLUMNS[1:]])
+
+
+# -- crew, episodes, alternative titles, and what builds on them ---------------------------
+
+
+def _load_more(spark: SparkSession, tables_dir: str, feed: str, table: str) -> DataFrame:
+    cat = Catalogue(spark, tables_dir)
+    parsed = cat.store_parsed(feed)
+    return _written({table: getattr(cat, table), "malformed": parsed.malformed}, f"{feed}-load")[table]
+
+
+def load_crew_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who directed and who wrote each title, from every crew dump."""
+    return _load_more(spark, tables_dir, "crew", "crew")
+
+
+def load_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series, season and number of every episode, from every episode dump."""
+    return _load_more(spark, tables_dir, "episodes", "episodes")
+
+
+def load_alternative_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names of each title by region and language, from every dump of alternative titles."""
+    return _load_more(spark, tables_dir, "akas", "alternative_titles")
+
+
+def season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating of every season of every series from its episodes' current ratings, and its best episode."""
+    cat = Catalogue(spark, tables_dir)
+    return title_pages.season_ratings(cat.episodes, cat.ratings)
+
+
+def _record_tables(cat: Catalogue, load: str) -> dict[str, DataFrame]:
+    tables = write_catalogue(cat, load)
+    return tables | _written({"crew": cat.crew, "episodes": cat.episodes, "akas": cat.alternative_titles}, load)
+
+
+def title_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete record per title: attributes, rating, series, people and alternative titles."""
+    tables = _record_tables(Catalogue(spark, tables_dir), "records")
+    return write_table(title_pages.title_records(tables), "title-records")
+
+
+def refresh_title_documents(spark: SparkSession, tables_dir: str, since: str = "2026-11-23 00:00:00") -> DataFrame:
+    """The title records that the dumps from ``since`` on add or change, for a search index to read again."""
+    before, after = _feeds_around(spark, tables_dir, since, FEED_TABLES)
+    stored = _record_tables(Catalogue(spark, feeds=before), "stored-records")
+    records = write_table(title_pages.title_records(stored), "title-records")
+    return write_table(title_pages.changed_records(records, merge_dumps(after, stored)), "changed-title-records")
+
+
+def genre_charts(spark: SparkSession, tables_dir: str, places: int = 250, pull: int = 25000) -> DataFrame:
+    """The best-rated titles of every genre, with ratings from few votes pulled towards the average."""
+    cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
+    return title_pages.genre_charts(cat.genres(), cat.titles, write_table(cat.ratings, "ratings"), places, pull)
 
 
 def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:

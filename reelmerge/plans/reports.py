@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from reelmerge.operators.links import LINK_COLUMNS, first_kept, pair_relations
 from reelmerge.operators.merge import changed_fields, differs
 from reelmerge.plans.catalogue import NAME_COLUMNS, TITLE_COLUMNS, Catalogue
-from reelmerge.sources.feeds import LAYOUTS, data_lines, parse_lines
 from reelmerge.functions import drop_trailing_cr
+from reelmerge.sinks.tables import write_table
+from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, data_lines, parse_lines
 
 FEED_LABELS = ("titles", "names", "principals", "ratings")
 
@@ -24,10 +25,10 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def malformed_lines(cat: Catalogue) -> DataFrame:
-    """Every data line of the four feeds that its layout cannot take, with the reason."""
+def malformed_lines(cat: Catalogue, feeds: tuple[str, ...] = FEED_LABELS) -> DataFrame:
+    """Every data line of the given feeds that its layout cannot take, with the reason."""
     out = None
-    for feed in FEED_LABELS:
+    for feed in feeds:
         part = cat.parsed(feed).malformed.select("feed", "file_name", "line_no", "line", "reason")
         out = part if out is None else out.unionByName(part)
     return out
@@ -64,8 +65,8 @@ def feed_file_report(cat: Catalogue) -> DataFrame:
     """Per dump file: size, header, line ending, arrival and whether it landed behind a later dump."""
     out = None
     for feed in FEED_LABELS:
-        files = (cat.feed(feed).groupBy("file_name")
-                 .agg(F.first("dump_at").alias("dump_at"), F.min("landed_at").alias("landed_at"),
+        files = (cat.feed(feed).groupBy("dump_at", "file_name")
+                 .agg(F.min("landed_at").alias("landed_at"),
                       F.count(F.lit(1)).alias("lines"),
                       F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
                       F.bool_and(F.col("line").endswith("\r")).alias("crlf")))
@@ -106,22 +107,22 @@ def approx_distinct_keys(cat: Catalogue, lg_nom_entries: int = 14) -> DataFrame:
 def repeated_lines(cat: Catalogue) -> DataFrame:
     """Data lines that repeat an earlier line of the same feed exactly, with the first occurrence.
 
-    The first occurrence of each text is a ``min_by`` aggregate; the lines
-    are then joined back to it.  A text repeated very often is a skewed join
-    key, which adaptive execution splits.
+    The first occurrence of each text is a ``min_by`` aggregate, written as a
+    table; the lines are then joined to it.  Both sides of that join are plain
+    shuffles, so adaptive execution can split a text that is repeated very often.
     """
     out = None
     for feed in FEED_LABELS:
         lines = data_lines(cat.feed(feed)).select("dump_at", "file_name", "line_no", "text")
         firsts = (lines.groupBy("text")
                   .agg(F.count(F.lit(1)).alias("_n"),
-                       F.min_by(F.struct("file_name", "line_no"),
-                                F.struct("dump_at", "file_name", "line_no")).alias("_first"))
+                       F.min(F.struct("dump_at", "file_name", "line_no")).alias("_first"))
                   .filter(F.col("_n") > 1)
-                  .select("text", F.col("_first.file_name").alias("first_file_name"),
+                  .select("text", F.col("_first.dump_at").alias("_first_dump"),
+                          F.col("_first.file_name").alias("first_file_name"),
                           F.col("_first.line_no").alias("first_line_no")))
-        rep = (lines.join(firsts, "text")
-               .filter((F.col("file_name") != F.col("first_file_name")) |
+        rep = (lines.join(write_table(firsts, f"repeated-{feed}"), "text")
+               .filter((F.col("dump_at") != F.col("_first_dump")) | (F.col("file_name") != F.col("first_file_name")) |
                        (F.col("line_no") != F.col("first_line_no")))
                .select(F.lit(feed).alias("feed"), "file_name", "line_no", "first_file_name", "first_line_no"))
         out = rep if out is None else out.unionByName(rep)
@@ -133,10 +134,10 @@ def repeated_lines(cat: Catalogue) -> DataFrame:
 
 def _revisions(rows: DataFrame, firsts: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """Lines after the first of their key, with the attributes that differ from the stored row."""
-    stored = firsts.select(key, F.col("file_name").alias("_ffile"), F.col("line_no").alias("_fline"),
+    stored = firsts.select(key, F.struct(*LOAD_ORDER).alias("_first"),
                            *[F.col(c).alias(f"_s_{c}") for c in attributes])
     later = (rows.join(stored, key)
-             .filter((F.col("file_name") != F.col("_ffile")) | (F.col("line_no") != F.col("_fline"))))
+             .filter(F.struct(*LOAD_ORDER) != F.col("_first")))
     changes = changed_fields([(c, F.col(c), F.col(f"_s_{c}")) for c in attributes])
     return later.select("file_name", "line_no", key, "dump_at", changes.alias("changed_fields"))
 
@@ -177,8 +178,8 @@ def _dumps(cat: Catalogue, feed: str) -> DataFrame:
 def name_load_report(cat: Catalogue) -> DataFrame:
     """Per person dump: lines read, malformed, people added, lines refused and known-for links added."""
     rows = cat.rows("names")
-    firsts = cat.name_firsts.select("file_name", "line_no", F.lit(True).alias("_first"))
-    fates = (rows.join(firsts, ["file_name", "line_no"], "left")
+    firsts = cat.name_firsts.select(*LOAD_ORDER, F.lit(True).alias("_first"))
+    fates = (rows.join(firsts, LOAD_ORDER, "left")
              .select("dump_at", F.when(F.col("_first"), F.lit("added")).otherwise(F.lit("refused")).alias("fate"))
              .unionByName(_line_fates(cat, "names").filter("malformed")
                           .select("dump_at", F.lit("malformed").alias("fate"))))

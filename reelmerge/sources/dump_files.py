@@ -18,11 +18,20 @@ spreads over many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions import drop_trailing_cr, null_if_marker
+from reelmerge.session import new_location
+from reelmerge.sinks.tables import write_table
+
+# Published names of the dump files and the feeds they hold.
+PUBLISHED = {
+    "title.basics": "titles", "name.basics": "names", "title.principals": "principals", "title.ratings": "ratings",
+    "title.crew": "crew", "title.episode": "episodes", "title.akas": "akas",
+}
 
 DUMP_TIME_PATTERN = r"\.(\d{8}T\d{4})\."
 KIND_PATTERN = r"^(.*?)(?:\.\d{8}T\d{4}(?:\..*)?)?\.tsv$"
@@ -34,14 +43,16 @@ def dump_time_from_name(file_name) -> F.Column:
     return F.to_timestamp(F.concat(F.nullif(text, F.lit("")), F.lit("Z")), "yyyyMMdd'T'HHmmX")
 
 
-def read_dump_files(spark: SparkSession, path: str, dump_at: dt.datetime | None = None) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str | list[str],
+                    dump_at: dt.datetime | Mapping[str, dt.datetime] | None = None) -> DataFrame:
     """Raw lines of every dump file under ``path`` (a folder or glob), header lines included.
 
     Lines end at a line feed only; a carriage return before it stays in the
     line, as in the feed tables.  ``.gz`` files are decompressed by the
     reader and named without the suffix.  ``dump_at`` is the dump time of files
-    that have none in their name (naive times are UTC); without it such files
-    are an error when their lines are read, since loads order lines by dump.
+    that have none in their name (naive times are UTC), or gives each file's own
+    by path; without it such files are an error when their lines are read, since
+    loads order lines by dump.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
@@ -55,8 +66,14 @@ def read_dump_files(spark: SparkSession, path: str, dump_at: dt.datetime | None
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     base = F.regexp_extract(F.col("_path"), r"([^/]+)$", 1)
     name = F.regexp_replace(base, r"\.gz$", "")
-    if dump_at is None:
-        untimed = F.raise_error(F.concat(F.lit("no dump time in the name of "), name, F.lit(" and none given")))
+    missing = F.raise_error(F.concat(F.lit("no dump time in the name of "), name, F.lit(" and none given")))
+    if isinstance(dump_at, Mapping):
+        times = [(_qualified(spark, file), _utc(time)) for file, time in dump_at.items()]
+        times = spark.createDataFrame(times, "_key string, _time timestamp")
+        raw = raw.withColumn("_key", F.regexp_replace("_path", r"^(\w+):/+", "$1:/")).join(times, "_key", "left")
+        untimed = F.coalesce("_time", missing.cast("timestamp"))
+    elif dump_at is None:
+        untimed = missing
     else:
         untimed = F.timestamp_micros(F.lit(round(_utc(dump_at).timestamp() * 1_000_000)))
     return (raw.join(offsets, ["_path", "_block"])
@@ -67,6 +84,34 @@ def read_dump_files(spark: SparkSession, path: str, dump_at: dt.datetime | None
                     "landed_at"))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as scans report it but for the number of slashes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+    scheme, _, rest = uri.partition(":")
+    return f"{scheme}:/{rest.lstrip('/')}"
+
+
+def read_downloads(spark: SparkSession, files: Mapping[str, dt.datetime | None]) -> dict[str, DataFrame]:
+    """The raw lines of downloaded dump files by feed, for files under their published names (``title.ratings.tsv.gz``).
+
+    Published names are the same in every download and carry no time, so ``files`` gives each path its dump time.  A file
+    without one, or with a name that no feed has, is an error.  Two files of one feed can't be of the same time.
+    """
+    by_feed: dict[str, dict[str, dt.datetime]] = {}
+    for path, time in files.items():
+        kind = path.rsplit("/", 1)[-1].removesuffix(".gz").removesuffix(".tsv")
+        if kind not in PUBLISHED:
+            raise ValueError(f"{path} is named like no dump file")
+        if time is None:
+            raise ValueError(f"no dump time given for {path}")
+        own = by_feed.setdefault(PUBLISHED[kind], {})
+        if _utc(time) in map(_utc, own.values()):
+            raise ValueError(f"{path} has the dump time of another {kind} file")
+        own[path] = time
+    return {feed: read_dump_files(spark, list(own), own) for feed, own in by_feed.items()}
+
+
 def _utc(time: dt.datetime) -> dt.datetime:
     return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
@@ -76,33 +121,35 @@ def dump_kind(file_name) -> F.Column:
     return F.regexp_extract(file_name, KIND_PATTERN, 1)
 
 
-def header_columns(header: str) -> list[str]:
-    """Column names of a header line: tab-separated, trailing carriage return removed."""
-    return header.rstrip("\r").split("\t")
-
-
 def load_dump_directory(spark: SparkSession, path: str, dump_at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """One table per kind of dump file under ``path``, columns named from the header line.
+    """Write one table per kind of dump file under ``path``, columns named from the header line, and ``malformed`` lines.
 
-    Every field is text with the null marker decoded; missing trailing fields
-    are NULL and surplus fields are dropped.  Header lines are read on the
-    driver (one short string per kind); all other lines stay distributed.
-    Files of one kind must share one header.
+    Every field is text with the null marker decoded; surplus fields are
+    dropped.  Lines with fewer fields than their header are set aside.  The
+    files are read once, whatever number of kinds they hold.  Header lines are
+    read on the driver (one short string per kind).  Files of one kind must
+    share one header.
     """
     lines = read_dump_files(spark, path, dump_at).withColumn("kind", dump_kind("file_name"))
-    headers = (lines.filter(F.col("line_no") == 1)
-               .groupBy("kind").agg(F.collect_set(drop_trailing_cr("line")).alias("headers"))
-               .collect())
-    tables = {}
+    fields = F.split(drop_trailing_cr("line"), "\t", -1)
+    location = new_location(spark, "dump-lines")
+    lines.withColumn("fields", fields).drop("line").write.partitionBy("kind").parquet(location)
+    lines = spark.read.parquet(location).withColumn("kind", F.col("kind").cast("string"))
+    headers = lines.filter(F.col("line_no") == 1).groupBy("kind").agg(F.collect_set("fields").alias("headers")).collect()
+    tables, malformed = {}, None
     for row in headers:
         if len(row["headers"]) != 1:
             raise ValueError(f"files of kind {row['kind']!r} have different headers: {sorted(row['headers'])}")
-        columns = header_columns(row["headers"][0])
-        fields = F.split(drop_trailing_cr("line"), "\t", -1)
+        columns = row["headers"][0]
         data = lines.filter((F.col("kind") == row["kind"]) & (F.col("line_no") > 1))
-        tables[row["kind"]] = data.select(
+        whole = F.size("fields") >= len(columns)
+        tables[row["kind"]] = write_table(data.filter(whole).select(
             "file_name", "line_no", "dump_at",
-            *[null_if_marker(F.get(fields, i)).alias(c) for i, c in enumerate(columns)])
+            *[null_if_marker(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(columns)]), row["kind"])
+        short = data.filter(~whole)
+        malformed = short if malformed is None else malformed.unionByName(short)
+    if malformed is not None:
+        write_table(malformed, "malformed-dump-lines")
     return tables
 
 
@@ -114,14 +161,12 @@ def split_dump_files(spark: SparkSession, path: str) -> DataFrame:
     return split_fields(lines).select("file_name", "line_no", "ord", "fields")
 
 
-def dump_directory_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per loaded kind: its columns, data rows and NULL field values."""
+def dump_directory_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the loaded tables as ``kind`` (the feed's name) and ``fields``, a list of names and values."""
     out = None
     for kind, table in sorted(tables.items()):
         columns = [c for c in table.columns if c not in ("file_name", "line_no", "dump_at")]
-        nulls = sum((F.col(c).isNull().cast("bigint") for c in columns), F.lit(0).cast("bigint"))
-        row = table.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_fields"))
-        row = row.select(F.lit(kind).alias("kind"), F.array(*[F.lit(c) for c in columns]).alias("columns"),
-                         "rows", F.col("null_fields").cast("bigint").alias("null_fields"))
+        row = table.select(F.lit(PUBLISHED.get(kind, kind)).alias("kind"), F.array(*[
+            F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").alias("value")) for c in columns]).alias("fields"))
         out = row if out is None else out.unionByName(row)
     return out

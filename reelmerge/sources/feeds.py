@@ -25,19 +25,23 @@ FEED_TABLES = {
     "names": "person_feed",
     "principals": "credit_feed",
     "ratings": "rating_feed",
+    "crew": "crew_feed",
+    "episodes": "episode_feed",
+    "akas": "akas_feed",
 }
 
 LINE_COLUMNS = ["file_name", "line_no", "dump_at", "landed_at"]
 
 # Columns that fix the load order of data lines: dumps in time order, then
-# files by name, then lines by number.
+# files by name, then lines by number.  Together they also identify a line:
+# files of different dumps may share a name.
 LOAD_ORDER = ["dump_at", "file_name", "line_no"]
 
 
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # key, text, flag, int, long, decimal or list
+    kind: str  # key, text, flag, int, long, number (an int that must be there), decimal or list
 
 
 @dataclass(frozen=True)
@@ -71,8 +75,16 @@ PRINCIPALS = Layout("principals", (Field("title_id", "key"), Field("name_ids", "
 RATINGS = Layout("ratings", (
     Field("title_id", "key"), Field("average_rating", "decimal"), Field("num_votes", "long"),
 ))
+CREW = Layout("crew", (Field("title_id", "key"), Field("directors", "list"), Field("writers", "list")))
+EPISODES = Layout("episodes", (
+    Field("title_id", "key"), Field("parent_title_id", "text"), Field("season_number", "int"), Field("episode_number", "int"),
+))
+AKAS = Layout("akas", (
+    Field("title_id", "key"), Field("ordering", "number"), Field("title", "text"), Field("region", "text"),
+    Field("language", "text"), Field("types", "list"), Field("attributes", "text"), Field("is_original_title", "flag"),
+))
 
-LAYOUTS = {layout.feed: layout for layout in (TITLES, NAMES, PRINCIPALS, RATINGS)}
+LAYOUTS = {layout.feed: layout for layout in (TITLES, NAMES, PRINCIPALS, RATINGS, CREW, EPISODES, AKAS)}
 
 
 def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -116,8 +128,8 @@ def with_load_position(lines: DataFrame) -> DataFrame:
     """
     per_file = lines.groupBy("dump_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("dump_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return (lines.join(offsets, "file_name")
+    offsets = per_file.select("dump_at", "file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return (lines.join(offsets, ["dump_at", "file_name"])
             .withColumn("ord", (F.col("offset") + F.col("line_no") - 1).cast("bigint"))
             .drop("offset"))
 
@@ -131,6 +143,9 @@ def _typed(raw: Column, kind: str) -> tuple[Column, Column | None]:
     if kind in ("int", "long"):
         value = raw.try_cast("int" if kind == "int" else "bigint")
         return value, raw.isNull() | (int_text(raw) & value.isNotNull())
+    if kind == "number":
+        value = raw.try_cast("int")
+        return value, F.coalesce(int_text(raw) & value.isNotNull(), F.lit(False))
     if kind == "decimal":
         value = raw.try_cast("double")
         return value, raw.isNull() | (decimal_text(raw) & value.isNotNull())

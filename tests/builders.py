@@ -12,9 +12,12 @@ HEADERS = {
     "names": "nameId\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession\tknownForTitles",
     "principals": "titleId\tnameIds",
     "ratings": "titleId\taverageRating\tnumVotes",
+    "crew": "titleId\tdirectors\twriters",
+    "episodes": "titleId\tparentTitleId\tseasonNumber\tepisodeNumber",
+    "akas": "titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle",
 }
 KINDS = {"titles": "title.basics", "names": "name.basics", "principals": "title.principals",
-         "ratings": "title.ratings"}
+         "ratings": "title.ratings", "crew": "title.crew", "episodes": "title.episode", "akas": "title.akas"}
 
 
 def day(d: int, hour: int = 0) -> dt.datetime:

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("title_feed", "person_feed", "credit_feed", "rating_feed", "link_snapshot", "load_requests")
+TABLES = ("title_feed", "person_feed", "credit_feed", "rating_feed", "crew_feed", "episode_feed", "akas_feed",
+          "link_snapshot", "load_requests")
 
 
 def _norm(value):
@@ -21,6 +22,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):

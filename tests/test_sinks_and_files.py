@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import tempfile
 
+import pytest
+
+from reelmerge.plans import jobs, reports
+from reelmerge.plans.catalogue import Catalogue
 from reelmerge.sinks.jdbc import export_tables
-from reelmerge.sources.dump_files import load_dump_directory, read_dump_files, split_dump_files
+from reelmerge.sources.dump_files import (
+    dump_directory_rows,
+    load_dump_directory,
+    read_downloads,
+    read_dump_files,
+    split_dump_files,
+)
 
 
 def _write(folder, name, lines, compress=False, newline="\n"):
@@ -39,10 +50,14 @@ def test_plain_gzip_and_crlf_files_read_alike(spark):
 
 def test_dump_directory_names_columns_from_header(spark):
     folder = tempfile.mkdtemp(prefix="dumps-")
-    _write(folder, "title.episode.20261102T0000.p000.tsv", ["tconst\tparentTconst\tseasonNumber", "tt1\ttt0\t\\N", "tt2"])
+    _write(folder, "title.episode.20261102T0000.p000.tsv",
+           ["tconst\tparentTconst\tseasonNumber", "tt1\ttt0\t\\N", "short", "tt2\t\t1\tsurplus"], newline="\r\n")
+    _write(folder, "title.crew.20261102T0000.p000.tsv", ["tconst\tdirectors", "tt1\tnm1"], compress=True)
     tables = load_dump_directory(spark, folder)
     rows = sorted(tuple(r) for r in tables["title.episode"].select("tconst", "parentTconst", "seasonNumber").collect())
-    assert rows == [("tt1", "tt0", None), ("tt2", None, None)]
+    assert rows == [("tt1", "tt0", None), ("tt2", "", "1")]
+    assert sorted((r["kind"], r["fields"][0]["value"]) for r in dump_directory_rows(tables).collect()) == [
+        ("crew", "tt1"), ("episodes", "tt1"), ("episodes", "tt2")]
 
 
 def test_jdbc_export_round_trip(spark):
@@ -56,3 +71,39 @@ def test_jdbc_export_round_trip(spark):
     again = {r["table_name"]: tuple(r)[1:] for r in
              export_tables(spark, url, {"names": names.limit(1)}, "t_", props, 2).collect()}
     assert again == {"names": (1, 1, 0)}
+
+
+def test_downloads_share_names_and_get_their_times_by_path(spark):
+    """Two downloads a week apart, one of them unpacked; titles, people and ratings are made up."""
+    title = "{}\tmovie\t{}\t{}\t0\t1990\t\\N\t90\tDrama"
+    downloads = {
+        dt.datetime(2026, 11, 2): {"title.basics": [title.format("tt1", "Old", "Old"), "short"],
+                                   "name.basics": ["nm1\tAda\t\\N\t\\N\t\\N\ttt1"], "title.principals": ["tt1\tnm1"]},
+        dt.datetime(2026, 11, 9): {"title.basics": [title.format("tt1", "New", "New"), title.format("tt2", "Two", "Two")],
+                                   "name.basics": ["nm1\tAda\t\\N\t\\N\t\\N\ttt1"], "title.principals": ["tt1\tnm1"],
+                                   "title.ratings": ["tt1\t5.0\t1", "tt1\t6.0\t2"]},
+        dt.datetime(2026, 11, 16): {"title.ratings": ["tt1\t7.0\t3", "tt2\t1.0\t4"]},
+    }
+    files = {}
+    for i, (time, parts) in enumerate(downloads.items()):
+        folder = tempfile.mkdtemp(prefix="download ")
+        for name, lines in parts.items():
+            _write(folder, f"{name}.tsv", ["header\tof\tthe file", *lines], compress=i != 1)
+            files[os.path.join(folder, f"{name}.tsv" + ("" if i == 1 else ".gz"))] = time
+    rows = {tuple(v for v in r if v is not None) for r in jobs.load_downloads(spark, files).collect()}
+    film = ("movie", {"tt1": "Old", "tt2": "Two"})
+    assert rows == {
+        *(("titles", key, "movie", name, name, False, 1990, 90, "Drama") for key, name in film[1].items()),
+        ("names", "nm1", "Ada"), ("ratings", "tt1", 7.0, 3), ("ratings", "tt2", 1.0, 4),
+        ("links", "tt1", "nm1", 1), ("links", "tt1", "nm1", 2)}
+    cat = Catalogue(spark, feeds=read_downloads(spark, files))
+    assert [(r["title_id"], r["dump_at"].day) for r in reports.title_revisions_refused(cat).collect()] == [("tt1", 9)]
+    assert sorted(r["ord"] for r in cat.split_lines("ratings").collect()) == [1, 2, 3, 4]
+    assert reports.feed_file_report(cat).filter("feed = 'ratings'").count() == 2
+
+    known = next(iter(files))
+    for wrong in ({known: None}, {"/x/title.other.tsv": dt.datetime(2026, 11, 2)}, {**files, "/x/title.basics.tsv": files[known]}):
+        with pytest.raises(ValueError):
+            read_downloads(spark, wrong)
+    with pytest.raises(Exception, match="no dump time"):
+        read_dump_files(spark, list(files), {known: files[known]}).collect()
