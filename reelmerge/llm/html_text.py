@@ -1,9 +1,10 @@
 """The main text of web pages: the contiguous region of a page that scores best.
 
 A page is a sequence of words and tags.  Words score positive, tags negative, with weights learned from labelled pages:
-those that mark their article themselves.  One linear scan finds the region with the highest sum.  Elements that never
-hold article text (menus, forms, scripts, and what the labelled pages show to be boilerplate) cost a fixed score and
-lose their words, so that a region can reach across an advert but not into it.
+those that mark their article themselves.  One linear scan finds the region with the highest sum.  Elements that
+hold no article text (menus, forms, scripts, and what the labelled pages show to be boilerplate) count for nothing, so
+that a region can reach across an advert but not into it.  An element that holds the article is never one of them,
+whatever it is called.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ BOILERPLATE_NAMES = re.compile(
     r"related|widget|search|login)(?:$|[\s_-])")
 
 WORD = 1.0
-SKIPPED = -4.0
 
 
 class Weights(NamedTuple):
@@ -105,46 +105,169 @@ def _is_boilerplate(name: str, attributes: str, weights: Weights) -> bool:
     return kind in weights.boilerplate or bool(" " in kind and BOILERPLATE_NAMES.search(kind.partition(" ")[2]))
 
 
+# Elements whose start ends an open paragraph, and those that end an open element of their own kind, up to a boundary.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 "
+                           "h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+ENDS_OWN_KIND = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"), "option": ("option", "select"),
+}
+# Boxes can hold anything; the other blocks hold running text and belong to the text beside them.
+BOXES = frozenset("article aside details div fieldset footer form header main nav section table".split())
+WHOLE_PAGE = frozenset(("", "html", "body", "form"))
+
+
+class _Outline:
+    """The elements of a page and its text in page order, with end tags that HTML lets authors leave out.
+
+    Element 0 is the page.  ``items`` holds text, score and element of every piece of text and every tag.
+    """
+
+    def __init__(self, page: str, weights: Weights):
+        self.names, self.parents, self.flagged = [""], [-1], [False]
+        self.words, self.items = [0], []
+        self.open = [0]
+        self.inline = [Counter()]  # names of open inline elements, by enclosing block
+        self.blocks = Counter()
+        for text, tag, attributes in _parts(page):
+            if text:
+                count = len(text.split())
+                self.words[self.open[-1]] += count
+                self.items.append((text, WORD * count, self.open[-1]))
+                continue
+            name = tag.lstrip("/")
+            score = weights.tags.get(name, weights.other)
+            if tag.startswith("/"):
+                self.items.append(("" if name in INLINE else " ", score, self.open[-1]))
+                self._end(name)
+                continue
+            if name in ENDS_PARAGRAPH and self.blocks["p"]:
+                self._end_up_to(("p",), BOXES)
+            if name in ENDS_OWN_KIND:
+                kinds, boundary = ENDS_OWN_KIND[name]
+                if any(self.blocks[kind] for kind in kinds.split()):
+                    self._end_up_to(kinds.split(), boundary.split())
+            element = self.open[-1]
+            if name not in VOID:
+                element = len(self.names)
+                self.names.append(name)
+                self.parents.append(self.open[-1])
+                self.flagged.append(_is_boilerplate(name, attributes, weights))
+                self.words.append(0)
+                self.open.append(element)
+                if name in INLINE:
+                    self.inline[-1][name] += 1
+                else:
+                    self.blocks[name] += 1
+                    self.inline.append(Counter())
+            self.items.append(("" if name in INLINE else " ", score, element))
+
+    def _pop(self) -> str:
+        name = self.names[self.open.pop()]
+        if name in INLINE:
+            self.inline[-1][name] -= 1
+        else:
+            self.inline.pop()
+            self.blocks[name] -= 1
+        return name
+
+    def _end(self, name: str) -> None:
+        """Close the innermost element of this name; one that isn't open, or only outside this block, has no effect."""
+        if self.inline[-1][name] > 0 if name in INLINE else self.blocks[name] > 0:
+            while self._pop() != name:
+                pass
+
+    def _end_up_to(self, kinds, boundary) -> None:
+        """Close the innermost element of one of these kinds, unless a boundary stands in between."""
+        for element in reversed(self.open):
+            name = self.names[element]
+            if name in kinds:
+                self._end(name)
+                return
+            if name in boundary:
+                return
+
+    def skipped(self) -> list[bool]:
+        """Whether each element is boilerplate.  One that holds a marked article or most of the words never is."""
+        words, article = list(self.words), [name == "article" and not flag for name, flag in zip(self.names, self.flagged)]
+        for i in range(len(words) - 1, 0, -1):
+            words[self.parents[i]] += words[i]
+            article[self.parents[i]] |= article[i]
+        found = [False]
+        for i in range(1, len(words)):
+            found.append(found[self.parents[i]] or self.flagged[i] and not article[i] and 2 * words[i] <= words[0])
+        return found
+
+    def path(self, element: int) -> list[int]:
+        """The element and what encloses it, the page first."""
+        found = []
+        while element >= 0:
+            found.append(element)
+            element = self.parents[element]
+        return found[::-1]
+
+
+def _widened(outline: _Outline, begin: int, end: int) -> list[bool]:
+    """Which elements belong to the region from item ``begin`` to ``end`` although it doesn't reach them.
+
+    In a marked article that is all.  In another box it is the running text beside the region, but no further boxes.
+    """
+    common = [a for a, b in zip(*(outline.path(outline.items[i][2]) for i in (begin, end - 1))) if a == b]
+    names = outline.names
+    articles = [i for i in common if names[i] == "article"]
+    boxes = [i for i in common if names[i] in BOXES or names[i] in WHOLE_PAGE]
+    home = (articles or boxes)[-1]
+    belongs = [False] * len(names)
+    if names[home] in WHOLE_PAGE:
+        return belongs
+    belongs[home] = True
+    for i in range(home + 1, len(names)):
+        belongs[i] = belongs[outline.parents[i]] and (bool(articles) or names[i] not in BOXES)
+    return belongs
+
+
 def main_text(page: str, weights: Weights) -> str:
     """The text of the best-scoring region: white space collapsed, character references decoded, blocks joined by a space.
 
-    Of regions with equal scores the first is taken; a page without words has none.
+    The region is widened to the block that encloses it, so that a short heading before an advert isn't lost.  Of regions
+    with equal scores the first is taken; a page without words has none.
     """
-    pieces: list[str] = []  # text, and a space for each tag that ends a block
-    best, best_range, score, begin = 0.0, (0, 0), 0.0, 0
-    skipping, depth = "", 0
-    for text, tag, attributes in _parts(page):
-        name = tag.lstrip("/")
-        if skipping:
-            if name == skipping and name not in VOID:
-                depth += -1 if tag.startswith("/") else 1
-            if not depth or skipping == "p" and name and name not in INLINE and not tag.startswith("/"):
-                skipping = ""
-            if skipping or tag.startswith("/"):
-                continue
-        if text:
-            pieces.append(text)
-            score += WORD * len(text.split())
-            if score > best:
-                best, best_range = score, (begin, len(pieces))
+    outline = _Outline(page, weights)
+    skipped = outline.skipped()
+    best, region, score, begin = 0.0, (0, 0), 0.0, 0
+    for i, (text, value, element) in enumerate(outline.items):
+        if skipped[element]:
             continue
-        if name not in INLINE:
-            pieces.append(" ")
-        if not tag.startswith("/") and name not in VOID and _is_boilerplate(name, attributes, weights):
-            skipping, depth = name, 1
-            score += SKIPPED
-        else:
-            score += weights.tags.get(name, weights.other)
+        score += value
+        if score > best:
+            best, region = score, (begin, i + 1)
         if score <= 0:
-            score, begin = 0.0, len(pieces)
-    return " ".join(html.unescape("".join(pieces[slice(*best_range)])).split())
+            score, begin = 0.0, i + 1
+    if not best:
+        return ""
+    begin, end = region
+    while skipped[outline.items[begin][2]]:
+        begin += 1
+    belongs = _widened(outline, begin, end)
+    # A skipped element still parts the text around it.
+    pieces = [" " if skipped[element] else text for i, (text, _, element) in enumerate(outline.items)
+              if begin <= i < end or belongs[element]]
+    return " ".join(html.unescape("".join(pieces)).split())
 
 
 def train_weights(pages: DataFrame, sample_rows: int = 1000, longest_bytes: int = 200_000) -> Weights:
-    """Learn weights from at most ``sample_rows`` pages with one marked article, chosen by a hash of their html."""
-    marked = pages.select("html").filter(F.octet_length("html") <= longest_bytes).filter(
+    """Learn weights from at most ``sample_rows`` different pages with one marked article, chosen by a hash of their html.
+
+    Pages above ``longest_bytes`` are left out, so that the sample is bounded in bytes too.  Hashes are chosen first, and
+    only the chosen pages leave their tasks.
+    """
+    marked = pages.select("html", F.xxhash64("html").alias("h")).filter(F.octet_length("html") <= longest_bytes).filter(
         F.expr("regexp_count(html, '(?i)<article[ >]') = 1"))
-    return learn_weights([row[0] for row in marked.orderBy(F.xxhash64("html")).limit(sample_rows).collect()])
+    chosen = [row[0] for row in marked.select("h").distinct().orderBy("h").limit(sample_rows).collect()]
+    if not chosen:
+        return learn_weights([])
+    sample = marked.filter(F.col("h") <= chosen[-1]).groupBy("h").agg(F.first("html").alias("html"))
+    return learn_weights([row["html"] for row in sample.orderBy("h").collect()])
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
