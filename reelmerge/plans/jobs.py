@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmerge.operators.links import LINK_COLUMNS
-from reelmerge.operators.merge import insert_new, pick_per_key, rows_differing, set_union, upsert
-from reelmerge.plans import reports, title_pages
+from reelmerge.operators.merge import insert_if_absent, insert_new, pick_per_key, rows_differing, set_union, upsert
+from reelmerge.plans import people, reports, title_pages
 from reelmerge.plans.catalogue import NAME_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, Catalogue, load_kind
 from reelmerge.plans.stored import Merged, merge_dumps
 from reelmerge.functions import relation_code, strip_space
+from reelmerge.sinks import jdbc
 from reelmerge.sinks.tables import write_table
 from reelmerge.sources.dump_files import read_downloads
 from reelmerge.sources.feeds import FEED_TABLES, LAYOUTS, LOAD_ORDER, parse_feed
@@ -120,6 +121,13 @@ def merge_feeds_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     return write_table(merged, "links-merged")
 
 
+def reconcile_link_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which links the old store, the loads or both hold, and why the loads lack one."""
+    cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
+    return reports.reconcile_links(normalize_links(read_link_snapshot(spark, tables_dir)), cat)
+
+
 # -- loads ----------------------------------------------------------------------------
 
 
@@ -294,15 +302,16 @@ def _feeds_around(spark: SparkSession, tables_dir: str, since: str, feeds) -> tu
             {feed: cat.feed(feed).filter(F.col("dump_at") >= at) for feed in feeds})
 
 
-def merge_new_dumps(spark: SparkSession, tables_dir: str, since: str) -> Merged:
-    """Store the tables of the dumps before ``since``, then merge all later dumps into them."""
+def merge_new_dumps(spark: SparkSession, tables_dir: str, since: str) -> tuple[dict[str, DataFrame], Merged]:
+    """The stored tables of the dumps before ``since``, and what merging all later dumps into them gives."""
     before, after = _feeds_around(spark, tables_dir, since, ("titles", "names", "principals", "ratings"))
-    return merge_dumps(after, write_catalogue(Catalogue(spark, feeds=before), "stored"))
+    stored = write_catalogue(Catalogue(spark, feeds=before), "stored")
+    return stored, merge_dumps(after, stored)
 
 
 def load_new_dumps(spark: SparkSession, tables_dir: str, since: str = "2026-11-23 00:00:00") -> DataFrame:
     """The rows that the dumps from ``since`` on add to the stored tables or change there."""
-    return in_one_table(merge_new_dumps(spark, tables_dir, since).changes,
+    return in_one_table(merge_new_dumps(spark, tables_dir, since)[1].changes,
                         ["table_name", "change", *REQUESTED_COLUMNS[1:]])
 
 
@@ -330,6 +339,21 @@ def load_alternative_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_more(spark, tables_dir, "akas", "alternative_titles")
 
 
+def frequent_collaborators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of people with at least two titles in common, by credits of principals and crew."""
+    cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
+    credits = cat.principal_links.select("title_id", "name_id").unionByName(cat.crew.select("title_id", "name_id"))
+    return people.collaborators(write_table(credits.distinct(), "credited-people"), cat.titles)
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, start: str = "nm00000017") -> DataFrame:
+    """How many shared titles lead from each person to ``start``, and the first step of a shortest way."""
+    cat = Catalogue(spark, tables_dir)
+    cat.pin_parents()
+    return people.degrees(write_table(cat.links.select("title_id", "name_id").distinct(), "linked-people"), cat.names, start)
+
+
 def season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating of every season of every series from its episodes' current ratings, and its best episode."""
     cat = Catalogue(spark, tables_dir)
@@ -365,27 +389,23 @@ def genre_charts(spark: SparkSession, tables_dir: str, places: int = 250, pull:
 def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every dump a second time on top of complete tables and count what changes.
 
-    The second pass uses the merge operators directly: insert-if-absent for
-    titles and people, upsert of the kept staged ratings, set union for links.
+    The second pass keeps the parents' first dumps, so that ratings and links
+    are accepted or refused as they were, and applies every line to the written
+    tables by the merge operators.
     """
+    before = write_catalogue(Catalogue(spark, tables_dir), "loaded-once")
     cat = Catalogue(spark, tables_dir)
-    cat.pin_parents()
-    titles = write_table(cat.titles, "titles")
-    names = write_table(cat.names, "names")
-    ratings = write_table(cat.ratings, "ratings")
-    links = write_table(cat.links, "links")
-
-    title_rows = cat.rows("titles")
-    name_rows = cat.rows("names")
-    titles2 = titles.unionByName(insert_new(titles, title_rows, ["title_id"], LOAD_ORDER))
-    names2 = names.unionByName(insert_new(names, name_rows, ["name_id"], LOAD_ORDER))
-    ratings2 = upsert(ratings, cat.kept_ratings, ["title_id"], ["dump_at"])
-    links2 = set_union(links, cat.kept_links.select(*LINK_COLUMNS))
-
+    after = {
+        "titles": insert_if_absent(before["titles"], cat.rows("titles"), ["title_id"], LOAD_ORDER),
+        "names": insert_if_absent(before["names"], cat.rows("names"), ["name_id"], LOAD_ORDER),
+        "ratings": upsert(before["ratings"], cat.kept_ratings, ["title_id"], ["dump_at"]),
+        "links": set_union(before["links"], cat.kept_links.select(*LINK_COLUMNS)),
+    }
+    keys = {"titles": ["title_id"], "names": ["name_id"], "ratings": ["title_id"], "links": LINK_COLUMNS}
     out = []
-    for name, before, after, keys in (("titles", titles, titles2, ["title_id"]), ("names", names, names2, ["name_id"]),
-                                      ("ratings", ratings, ratings2, ["title_id"]), ("links", links, links2, LINK_COLUMNS)):
-        out.append((name, before.count(), after.count(), rows_differing(before, after, keys).count()))
+    for name, table in before.items():
+        again = write_table(after[name], f"loaded-twice-{name}")
+        out.append((name, table.count(), again.count(), rows_differing(table, again, keys[name]).count()))
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
 
@@ -547,32 +567,50 @@ def export_catalogue_jdbc(spark: SparkSession, tables_dir: str, url: str | None
     Returns per table the rows written, rows read back and read-back rows
     equal to no source row.
     """
-    from reelmerge.sinks.jdbc import export_tables
+    url, properties = _database(spark, url, properties)
+    tables = write_catalogue(Catalogue(spark, tables_dir), "exported")
+    return jdbc.export_tables(spark, url, tables, prefix="catalogue_", properties=properties, batchsize=batchsize)
 
+
+def _database(spark: SparkSession, url: str | None, properties: dict | None) -> tuple[str, dict]:
+    """The database to use, as ``export_catalogue_jdbc`` describes it."""
     url = url or spark.conf.get("reelmerge.export.url", None)
     if not url and not spark.sparkContext.master.startswith("local"):
         raise ValueError("set reelmerge.export.url: executors can't see an in-memory database of the driver")
     url = url or "jdbc:derby:memory:reelmerge_export;create=true"
-    props = dict(properties or {})
+    properties = dict(properties or {})
     if url.startswith("jdbc:derby:"):
-        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    cat = Catalogue(spark, tables_dir)
-    cat.pin_parents()
-    tables = {
-        "titles": write_table(cat.titles, "titles"),
-        "names": write_table(cat.names, "names"),
-        "ratings": write_table(cat.ratings, "ratings"),
-        "links": write_table(cat.links, "links"),
-    }
-    return export_tables(spark, url, tables, prefix="catalogue_", properties=props, batchsize=batchsize)
+        properties.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    return url, properties
+
+
+def update_catalogue_jdbc(spark: SparkSession, tables_dir: str, since: str = "2026-11-23 00:00:00", url: str | None = None,
+                          properties: dict | None = None, batchsize: int = 1000) -> DataFrame:
+    """Merge the dumps from ``since`` on into a database that holds the catalogue of the earlier ones.
+
+    The database (see :func:`export_catalogue_jdbc`) first gets the earlier tables.  After that, only new and changed rows
+    are sent.  Returns per table the rows before and after, those inserted and updated, and how many rows are only in the
+    database or only in the tables loaded from all dumps.
+    """
+    url, properties = _database(spark, url, properties)
+    stored, merged = merge_new_dumps(spark, tables_dir, since)
+    loaded = write_catalogue(Catalogue(spark, tables_dir), "loaded")
+    keys = {"titles": ["title_id"], "names": ["name_id"], "ratings": ["title_id"], "links": LINK_COLUMNS}
+    report = []
+    for name, table in stored.items():
+        target, changes = f"updated_{name}", merged.changes[name]
+        jdbc.write_jdbc(table, url, target, properties, batchsize)
+        jdbc.index_jdbc(spark, url, target, keys[name], properties)
+        before = jdbc.read_jdbc(spark, url, target, table, properties).count()
+        jdbc.merge_jdbc(changes.drop("change"), url, target, keys[name], properties, batchsize)
+        back = write_table(jdbc.read_jdbc(spark, url, target, loaded[name], properties), f"read-back-{name}")
+        counts = {row["change"]: row["count"] for row in changes.groupBy("change").count().collect()}
+        mismatched = back.exceptAll(loaded[name]).count() + loaded[name].exceptAll(back).count()
+        report.append((name, before, counts.get("inserted", 0), counts.get("updated", 0), back.count(), mismatched))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, inserted bigint, updated bigint, "
+                                         "rows_after bigint, mismatched bigint")
 
 
 def catalogue_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and parent audit of the finished catalogue, read back from written tables."""
-    cat = Catalogue(spark, tables_dir)
-    cat.pin_parents()
-    titles = write_table(cat.titles, "titles")
-    names = write_table(cat.names, "names")
-    ratings = write_table(cat.ratings, "ratings")
-    links = write_table(cat.links, "links")
-    return reports.integrity_checks(titles, names, ratings, links)
+    return reports.integrity_checks(**write_catalogue(Catalogue(spark, tables_dir), "audited"))

@@ -294,6 +294,26 @@ def latest_principal_additions(cat: Catalogue) -> DataFrame:
     return source.join(before, LINK_COLUMNS, "left_anti")
 
 
+def reconcile_links(old: DataFrame, cat: Catalogue) -> DataFrame:
+    """Every link of the old store and of the loads: who holds it, and why the loads lack an old one.
+
+    ``reason`` is the first that applies: its title or person is unknown, no dump lists it, or its parents always came
+    too late.
+    """
+    def flagged(links: DataFrame, flag: str) -> DataFrame:
+        return links.withColumn(flag, F.lit(True))
+
+    listed = cat.known_for_candidates.select(LINK_COLUMNS).unionByName(cat.principal_candidates.select(LINK_COLUMNS))
+    rows = (flagged(old, "_old").join(flagged(cat.links, "_new"), LINK_COLUMNS, "full_outer")
+            .join(flagged(listed.distinct(), "_listed"), LINK_COLUMNS, "left")
+            .join(flagged(cat.title_since.select("title_id"), "_title"), "title_id", "left")
+            .join(flagged(cat.name_since.select("name_id"), "_name"), "name_id", "left"))
+    status = F.when(F.col("_new").isNull(), "old_only").when(F.col("_old").isNull(), "new_only").otherwise("both")
+    reason = (F.when(F.col("_title").isNull(), "unknown_title").when(F.col("_name").isNull(), "unknown_person")
+              .when(F.col("_listed").isNull(), "not_listed").otherwise("parent_too_late"))
+    return rows.select(*LINK_COLUMNS, status.alias("status"), F.when(F.col("_new").isNull(), reason).alias("reason"))
+
+
 # -- audits ----------------------------------------------------------------------
 
 

@@ -84,7 +84,8 @@ def genre_charts(genres: DataFrame, titles: DataFrame, ratings: DataFrame, place
     ``genres`` has a row per title and genre.  Of each genre only ``places`` rows per task reach its ranking.
     """
     rated = ratings.filter("average_rating is not null and num_votes > 0")
-    mean = F.lit(rated.agg(F.avg("average_rating")).first()[0]).cast("double")
+    # A sum of decimals is the same in any order, so that places don't depend on how rows were dealt to tasks.
+    mean = F.lit(rated.agg(F.avg(F.col("average_rating").try_cast("decimal(38,10)"))).first()[0]).cast("double")
     scored = rated.withColumn(
         "score", (F.col("num_votes") * F.col("average_rating") + pull * mean) / (F.col("num_votes") + pull))
     rows = genres.filter("genre <> ''").select("title_id", "genre").distinct().join(scored, "title_id")

@@ -12,9 +12,7 @@ SINCE = "2026-11-23 00:00:00"
 
 
 def test_changes_are_the_difference_between_two_histories(spark, small_dir):
-    merged = jobs.merge_new_dumps(spark, small_dir, SINCE)
-    before = jobs.write_catalogue(Catalogue(spark, feeds=jobs._feeds_around(
-        spark, small_dir, SINCE, ("titles", "names", "principals", "ratings"))[0]), "before")
+    before, merged = jobs.merge_new_dumps(spark, small_dir, SINCE)
     after = jobs.write_catalogue(Catalogue(spark, small_dir), "after")
     for name in TABLES:
         assert merged.tables[name].exceptAll(after[name]).isEmpty() and after[name].exceptAll(merged.tables[name]).isEmpty()

@@ -11,6 +11,7 @@ import pytest
 
 from reelmerge.plans import jobs, reports
 from reelmerge.plans.catalogue import Catalogue
+from reelmerge.sinks import jdbc
 from reelmerge.sinks.jdbc import export_tables
 from reelmerge.sources.dump_files import (
     dump_directory_rows,
@@ -73,6 +74,27 @@ def test_jdbc_export_round_trip(spark):
     assert again == {"names": (1, 1, 0)}
 
 
+def test_jdbc_merge_inserts_and_overwrites_once(spark):
+    url = "jdbc:derby:memory:reelmerge_merge_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    schema = "title_id string, average_rating double, num_votes bigint"
+    stored = spark.createDataFrame([(f"tt{i:02}", 5.0, i) for i in range(40)] + [("it's", None, 1)], schema)
+    jdbc.write_jdbc(stored, url, "m_ratings", props)
+    for _ in range(2):
+        jdbc.index_jdbc(spark, url, "m_ratings", ["title_id"], props)
+        changes = spark.createDataFrame([("tt03", None, 9), ("tt99", 1.5, None), ("it's", 2.0, 2)], schema)
+        assert jdbc.merge_jdbc(changes, url, "m_ratings", ["title_id"], props) == 3
+    back = jdbc.read_jdbc(spark, url, "m_ratings", stored, props, ranges=5)
+    assert back.rdd.getNumPartitions() == 5
+    rows = {r["title_id"]: tuple(r)[1:] for r in back.collect()}
+    assert rows == {**{r["title_id"]: tuple(r)[1:] for r in stored.collect()},
+                    "tt03": (None, 9), "tt99": (1.5, None), "it's": (2.0, 2)}
+    links = spark.createDataFrame([("tt1", "nm1", 1)], "title_id string, name_id string, relation_type int")
+    jdbc.write_jdbc(links, url, "m_links", props)
+    jdbc.merge_jdbc(links, url, "m_links", links.columns, props)
+    assert jdbc.read_jdbc(spark, url, "m_links", links, props).count() == 1
+
+
 def test_downloads_share_names_and_get_their_times_by_path(spark):
     """Two downloads a week apart, one of them unpacked; titles, people and ratings are made up."""
     title = "{}\tmovie\t{}\t{}\t0\t1990\t\\N\t90\tDrama"
