@@ -42,15 +42,19 @@ def _unit(rows: pa.Array) -> np.ndarray:
 def _centroids(vectors: DataFrame, sample_rows: int, cell_rows: int) -> dict:
     """Centroids by (label, dimension), from the ``sample_rows`` vectors with the smallest hashes."""
     sizes = vectors.groupBy("group").count()
-    share = sample_rows / max(1, vectors.count())
-    sample = vectors.orderBy("vector_key").limit(sample_rows).join(sizes, "group").select("group", "embedding", "count")
+    share = 1.5 * sample_rows / max(1, vectors.count())
+    if share < 1:  # keys are hashes, so this leaves somewhat more than the sample: tasks send no more than that
+        smallest = vectors.filter(F.col("vector_key") < int(share * 2**64) - 2**63)
+    else:
+        smallest = vectors
+    sample = smallest.orderBy("vector_key").limit(sample_rows).join(sizes, "group").select("group", "embedding", "count")
     found = {}
     table = sample.toArrow()
     groups = np.array(table.column("group").to_pylist(), dtype=object)
     for group in sorted(set(groups.tolist())):
         own = pa.table(table).filter(pa.array(groups == group))
         cells = min(own.column("count")[0].as_py() // cell_rows, own.num_rows // 8)
-        if cells > 1 and share > 0:
+        if cells > 1:
             found[group] = spherical_k_means(_unit(own.column("embedding").combine_chunks()), cells)
     return found
 
