@@ -117,7 +117,9 @@ def merge_feeds_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     The result goes to a new folder; the snapshot is left as it was.
     """
     target = normalize_links(read_link_snapshot(spark, tables_dir))
-    merged = set_union(target, Catalogue(spark, tables_dir).links)
+    cat = Catalogue(spark, tables_dir)
+    cat.store_parsed("names")  # for the people and for their links
+    merged = set_union(target, cat.links)
     return write_table(merged, "links-merged")
 
 
@@ -176,7 +178,9 @@ def load_principals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_catalogue_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole link table after every person and credit dump; written once."""
-    return write_table(Catalogue(spark, tables_dir).links, "links")
+    cat = Catalogue(spark, tables_dir)
+    cat.store_parsed("names")  # for the people and for their links
+    return write_table(cat.links, "links")
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

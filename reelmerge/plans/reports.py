@@ -34,12 +34,6 @@ def malformed_lines(cat: Catalogue, feeds: tuple[str, ...] = FEED_LABELS) -> Dat
     return out
 
 
-def _line_fates(cat: Catalogue, feed: str) -> DataFrame:
-    """Per data line of a feed: dump and whether it is malformed (one pass over the lines)."""
-    parsed = parse_lines(data_lines(cat.feed(feed)), LAYOUTS[feed])
-    return parsed.select("dump_at", F.col("reason").isNotNull().alias("malformed"))
-
-
 def row_counts(feed: str, raw: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per dump of one feed: data lines read, malformed and well-formed (header-only dumps give 0)."""
     lines = parsed.select("dump_at", F.lit(True).alias("data"), F.col("reason").isNotNull().alias("malformed"))
@@ -156,12 +150,12 @@ def name_revisions_refused(cat: Catalogue) -> DataFrame:
 
 def title_load_report(cat: Catalogue) -> DataFrame:
     """Per title dump: lines read, malformed, added, refused as repeats and refused with changes."""
+    malformed = cat.store_parsed("titles").malformed  # all that follows reads the feed as parsed here
     revs = _revisions(cat.rows("titles"), cat.title_firsts, "title_id", TITLE_COLUMNS[1:])
     fates = (revs.select("dump_at", F.when(F.size("changed_fields") > 0, F.lit("refused_changed"))
                          .otherwise(F.lit("refused_same")).alias("fate"))
              .unionByName(cat.title_firsts.select("dump_at", F.lit("added").alias("fate")))
-             .unionByName(_line_fates(cat, "titles").filter("malformed")
-                          .select("dump_at", F.lit("malformed").alias("fate"))))
+             .unionByName(malformed.select("dump_at", F.lit("malformed").alias("fate"))))
     counts = fates.groupBy("dump_at").agg(
         *[_count_if(F.col("fate") == f).alias(f) for f in ("malformed", "added", "refused_same", "refused_changed")])
     dumps = _dumps(cat, "titles")
@@ -177,12 +171,12 @@ def _dumps(cat: Catalogue, feed: str) -> DataFrame:
 
 def name_load_report(cat: Catalogue) -> DataFrame:
     """Per person dump: lines read, malformed, people added, lines refused and known-for links added."""
+    malformed = cat.store_parsed("names").malformed
     rows = cat.rows("names")
     firsts = cat.name_firsts.select(*LOAD_ORDER, F.lit(True).alias("_first"))
     fates = (rows.join(firsts, LOAD_ORDER, "left")
              .select("dump_at", F.when(F.col("_first"), F.lit("added")).otherwise(F.lit("refused")).alias("fate"))
-             .unionByName(_line_fates(cat, "names").filter("malformed")
-                          .select("dump_at", F.lit("malformed").alias("fate"))))
+             .unionByName(malformed.select("dump_at", F.lit("malformed").alias("fate"))))
     counts = fates.groupBy("dump_at").agg(
         *[_count_if(F.col("fate") == f).alias(f) for f in ("malformed", "added", "refused")])
     links = (first_kept(cat.kept_known_for).groupBy(F.col("added_at").alias("dump_at"))
@@ -218,12 +212,11 @@ def rating_changes(cat: Catalogue) -> DataFrame:
 
 def rating_load_report(cat: Catalogue) -> DataFrame:
     """Per rating dump: lines read, malformed, staged ratings and what the upsert did with them."""
+    malformed = cat.store_parsed("ratings").malformed.groupBy("dump_at").agg(F.count(F.lit(1)).alias("malformed"))
     changes = rating_changes(cat).groupBy("dump_at").agg(
         F.count(F.lit(1)).alias("staged"),
         *[_count_if(F.col("change") == c).alias(n) for c, n in
           (("orphan", "orphans"), ("inserted", "inserted"), ("updated", "updated"), ("unchanged", "unchanged"))])
-    malformed = (_line_fates(cat, "ratings").filter("malformed").groupBy("dump_at")
-                 .agg(F.count(F.lit(1)).alias("malformed")))
     return (_dumps(cat, "ratings").join(malformed, "dump_at", "left").join(changes, "dump_at", "left")
             .na.fill(0)
             .select("dump_at", "rows_read", "malformed", "staged", "orphans", "inserted", "updated", "unchanged"))
@@ -256,6 +249,8 @@ def orphan_links(cat: Catalogue) -> DataFrame:
 
 def link_load_report(cat: Catalogue) -> DataFrame:
     """Per person and credit dump: candidates, distinct candidates, kept and newly added links."""
+    for feed in ("names", "principals"):
+        cat.store_parsed(feed)
     added = first_kept(cat.kept_links)
     out = None
     for feed, cands, checked in (("names", cat.known_for_candidates, cat.checked_known_for),

@@ -164,7 +164,7 @@ def _merge_since(previous: DataFrame | None, fresh: DataFrame, key: str) -> Data
     return both.groupBy(key).agg(F.min("since").alias("since"))
 
 
-def link_batch(folders: StreamFolders):
+def link_batch(folders: StreamFolders, known_for: bool = True):
     """The micro-batch step of the link stream (see :func:`start_links`)."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -178,8 +178,9 @@ def link_batch(folders: StreamFolders):
                                    titles.groupBy("title_id").agg(F.min("dump_at").alias("since")), "title_id")
         name_since = _merge_since(read_version(spark, folders.table("name_since"), before=batch_id),
                                   names.groupBy("name_id").agg(F.min("dump_at").alias("since")), "name_id")
-        fresh = candidates_per_dump(known_for_candidates(names)).unionByName(
-            candidates_per_dump(principal_candidates(credits)))
+        fresh = candidates_per_dump(principal_candidates(credits))
+        if known_for:
+            fresh = fresh.unionByName(candidates_per_dump(known_for_candidates(names)))
         held = read_version(spark, folders.table("candidates"), before=batch_id)
         candidates = (fresh if held is None else held.unionByName(fresh)).distinct()
 
@@ -191,18 +192,18 @@ def link_batch(folders: StreamFolders):
         title_since = read_version(spark, folders.table("title_since"))
         name_since = read_version(spark, folders.table("name_since"))
         candidates = read_version(spark, folders.table("candidates"))
-        known_for = keep_with_parents(candidates.filter(F.col("relation_type") == KNOWN_FOR),
-                                      title_since, name_since, name_same_dump=True)
-        principals = keep_with_parents(candidates.filter(F.col("relation_type") == PRINCIPAL),
-                                       title_since, name_since, name_same_dump=False)
-        links = known_for.select(*LINK_COLUMNS).unionByName(principals.select(*LINK_COLUMNS)).distinct()
-        write_version(links, folders.table("links"), batch_id)
+        links = keep_with_parents(candidates.filter(F.col("relation_type") == PRINCIPAL),
+                                  title_since, name_since, name_same_dump=False)
+        if known_for:
+            links = links.unionByName(keep_with_parents(candidates.filter(F.col("relation_type") == KNOWN_FOR),
+                                                        title_since, name_since, name_same_dump=True))
+        write_version(links.select(*LINK_COLUMNS).distinct(), folders.table("links"), batch_id)
 
     return step
 
 
-def start_links(streams: dict[str, DataFrame], folders: StreamFolders,
-                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+def start_links(streams: dict[str, DataFrame], folders: StreamFolders, trigger: dict = AVAILABLE_NOW,
+                known_for: bool = True) -> StreamingQuery:
     """Link table of the title, person and principals streams.
 
     Each micro-batch adds its lines' candidates (one per dump and link) and
@@ -211,11 +212,12 @@ def start_links(streams: dict[str, DataFrame], folders: StreamFolders,
     title came from an earlier dump and its person from an earlier dump (the
     same dump for known-for links).  A candidate whose parent has not landed
     yet stays held and is kept once the parent's file lands; a parent file
-    landing late never admits a candidate its dump order rejects.
+    landing late never admits a candidate its dump order rejects.  Without
+    ``known_for`` the table holds the links of credits alone.
     """
     parts = [streams[f].withColumn("feed", F.lit(f)) for f in ("titles", "names", "principals")]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return _start(union, "links", folders, trigger, "append", batch_fn=link_batch(folders))
+    return _start(union, "links", folders, trigger, "append", batch_fn=link_batch(folders, known_for))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
