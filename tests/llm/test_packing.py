@@ -48,3 +48,16 @@ def test_crossover_keeps_items_once_and_improves():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokens.tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_crossover_beats_best_fit():
+    """Sixty parts that fill twenty sequences exactly; best fit alone needs twenty-two for them."""
+    rng = np.random.default_rng(0)
+    lengths = []
+    for _ in range(20):
+        a, b = rng.integers(26, 45, 2).tolist()
+        lengths += [a, b, 100 - a - b]
+    start = packing._start_population(lengths, 100, rng)
+    best = packing.evolve(start, rng)
+    assert len(best.bins) < min(len(p.bins) for p in start)
+    assert sorted(i for items in best.bins for i in items) == list(range(60))
