@@ -63,6 +63,12 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop path of ``location`` and the file system that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def local_path(location: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use a local-mode location."""
     if location.startswith("file:"):
@@ -72,4 +78,4 @@ def local_path(location: str) -> str:
     return location
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "new_location", "local_path"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "new_location", "file_system", "local_path"]

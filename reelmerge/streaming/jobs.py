@@ -4,22 +4,22 @@ Every job reads streams of landed lines (:func:`~reelmerge.streaming.sources.lan
 and gives, once every file has landed, exactly the table of the matching
 batch load, whatever order the files arrived in:
 
-* titles and people keep each key's first well-formed line in load order,
-  a streaming ``min_by`` aggregate, so a late file of an earlier dump
-  displaces a row first taken from a later one;
-* ratings hold the last line per title and dump, so that a rating waits until
-  the title dump it depends on lands;
+* titles and people keep each key's first well-formed line in load order, so
+  a late file of an earlier dump displaces a row first taken from a later one;
+* ratings keep the last line of each title, which waits until a title dump
+  that it can depend on lands;
+* links keep each candidate that still lacks a parent until the parent's dump
+  lands;
 * row counts are a streaming count per feed and dump with no watermark, so
-  no late line is ever dropped;
-* links hold their candidates, and the first dump of every title and
-  person, in tables versioned per micro-batch, and rebuild the link set from
-  them, so a candidate waits until the parent dumps it depends on land.
+  no late line is ever dropped.
+
+All but the counts are :class:`~reelmerge.sinks.keyed_tables.KeyedTable`, cut
+into buckets by key, of which a micro-batch writes only those that it changes.
 
 Malformed lines go to a Parquet quarantine through the file sink, which
 records every batch it commits and so writes each line once across
-restarts.  Aggregates keep their state in the checkpoint folder, so a
-stopped job resumes where it stopped.  All checkpoints and outputs belong
-in shared storage.
+restarts.  A stopped job resumes where its checkpoint says.  All checkpoints
+and outputs belong in shared storage.
 """
 
 from __future__ import annotations
@@ -31,14 +31,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmerge.functions.text import KNOWN_FOR, PRINCIPAL
-from reelmerge.operators.links import LINK_COLUMNS, candidates_per_dump, keep_with_parents
-from reelmerge.operators.links import known_for_candidates, principal_candidates
-from reelmerge.operators.merge import pick_per_key
+from reelmerge.operators.links import LINK_COLUMNS, known_for_candidates, parent_presence, principal_candidates
+from reelmerge.sinks.keyed_tables import KeyedTable
 from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, data_lines, parse_feed, parse_lines
-from reelmerge.streaming.sources import read_version, read_versions, write_version
-
-NAME_COLUMNS = [c for c in NAMES.names if c != "known_for_titles"]
-RATING_VALUES = ["average_rating", "num_votes"]
+from reelmerge.streaming.sources import read_version, write_version
+
+# What readers of a table see.
+COLUMNS = {
+    "titles": TITLES.names,
+    "names": [c for c in NAMES.names if c != "known_for_titles"],
+    "ratings": ["title_id", "average_rating", "num_votes"],
+    "links": LINK_COLUMNS,
+}
+# Tables that micro-batches merge into: keys, order, and whether the last row of a key stays or the first.
+KEYED = {
+    "titles": (["title_id"], LOAD_ORDER, False),
+    "names": (["name_id"], LOAD_ORDER, False),
+    "rated_titles": (["title_id"], ["since"], False),
+    "last_ratings": (["title_id"], LOAD_ORDER, True),
+    "ratings": (["title_id"], LOAD_ORDER, True),
+    "title_since": (["title_id"], ["since"], False),
+    "name_since": (["name_id"], ["since"], False),
+    "links": (LINK_COLUMNS, ["linked", "dump_at"], True),
+}
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -76,24 +91,41 @@ def start_quarantine(lines: DataFrame, feed: str, folders: StreamFolders,
     return _start(malformed, f"quarantine-{feed}", folders, trigger, "append", path=folders.quarantine(feed))
 
 
-def _write_each_version(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, folder, batch_id)
-    return write
+def _keyed(spark: SparkSession, folders: StreamFolders, name: str) -> KeyedTable:
+    """A table that micro-batches merge into."""
+    keys, order, last = KEYED[name]
+    return KeyedTable(spark, folders.table(name), keys, order, last)
+
+
+def _merge_since(spark: SparkSession, folders: StreamFolders, name: str, rows: DataFrame, batch_id: int) -> list[int]:
+    """Keep the first dump of every key of parsed rows; returns the buckets that changed."""
+    table = _keyed(spark, folders, name)
+    return table.merge(rows.select(*table.keys, F.col("dump_at").alias("since")), batch_id)
+
+
+def _rows_of(batch: DataFrame, feed: str) -> DataFrame:
+    """Well-formed rows of one feed of a micro-batch that holds several."""
+    return parse_feed(batch.filter(F.col("feed") == feed).drop("feed"), LAYOUTS[feed]).rows
+
+
+def _several(streams: dict[str, DataFrame], feeds: list[str]) -> DataFrame:
+    """The lines of several feeds as one stream."""
+    union = None
+    for feed in feeds:
+        lines = streams[feed].withColumn("feed", F.lit(feed))
+        union = lines if union is None else union.unionByName(lines)
+    return union
 
 
 def start_first_line_table(lines: DataFrame, feed: str, folders: StreamFolders,
                            trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Insert-only table of a title or person stream: each key's first well-formed line in load order."""
-    layout = LAYOUTS[feed]
-    columns = TITLES.names if feed == "titles" else NAME_COLUMNS
-    rows = parse_feed(lines, layout).rows
-    order = F.struct(*[F.col(c) for c in LOAD_ORDER])
-    values = F.struct(*[F.col(c) for c in columns[1:]])
-    table = (rows.groupBy(layout.key).agg(F.min_by(values, order).alias("_row"))
-             .select(layout.key, *[F.col("_row")[c].alias(c) for c in columns[1:]]))
-    return _start(table, f"table-{feed}", folders, trigger, "complete",
-                  batch_fn=_write_each_version(folders.table(feed)))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_feed(batch, LAYOUTS[feed]).rows.select(*COLUMNS[feed], *LOAD_ORDER)
+        _keyed(batch.sparkSession, folders, feed).merge(rows, batch_id)
+
+    return _start(lines, f"table-{feed}", folders, trigger, "append", batch_fn=step)
 
 
 def rating_batch(folders: StreamFolders):
@@ -102,21 +134,13 @@ def rating_batch(folders: StreamFolders):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        titles = parse_feed(batch.filter(F.col("feed") == "titles").drop("feed"), LAYOUTS["titles"]).rows
-        ratings = parse_feed(batch.filter(F.col("feed") == "ratings").drop("feed"), LAYOUTS["ratings"]).rows
-        write_version(titles.groupBy("title_id").agg(F.min("dump_at").alias("since")),
-                      folders.table("rated_titles"), batch_id)
-        write_version(pick_per_key(ratings, ["title_id", "dump_at"], ["file_name", "line_no"], last=True,
-                                   values=["file_name", "line_no", *RATING_VALUES]),
-                      folders.table("staged_ratings"), batch_id)
+        last_ratings = _keyed(spark, folders, "last_ratings")
+        changed = {*_merge_since(spark, folders, "rated_titles", _rows_of(batch, "titles"), batch_id),
+                   *last_ratings.merge(_rows_of(batch, "ratings").select(*COLUMNS["ratings"], *LOAD_ORDER), batch_id)}
         batch.unpersist()
-
-        since = read_versions(spark, folders.table("rated_titles"), batch_id).groupBy("title_id").agg(
-            F.min("since").alias("since"))
-        staged = read_versions(spark, folders.table("staged_ratings"), batch_id)
-        kept = staged.join(since, "title_id").filter(F.col("since") < F.col("dump_at"))
-        write_version(pick_per_key(kept, ["title_id"], LOAD_ORDER, last=True, values=RATING_VALUES),
-                      folders.table("ratings"), batch_id)
+        since = _keyed(spark, folders, "rated_titles").read(changed)
+        kept = last_ratings.read(changed).join(since, "title_id").filter(F.col("since") < F.col("dump_at"))
+        _keyed(spark, folders, "ratings").merge(kept.drop("since"), batch_id)
 
     return step
 
@@ -125,15 +149,20 @@ def start_rating_table(streams: dict[str, DataFrame], folders: StreamFolders,
                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Rating table of the title and rating streams.
 
-    A rating counts when its title was stored by a title dump earlier than its own dump.  Each micro-batch stores only
-    what it brings: the last line per title and dump, and the first dump of each title.  The table is then picked from
-    all that is stored, so a rating waits until the file that defines its title lands.
+    A rating counts when its title was stored by a title dump earlier than its own dump.  If any rating of a title
+    counts, its last one does, so only that one is held: it waits until the file that defines its title lands.  The
+    tables of titles and ratings share their buckets, and only changed ones are joined.
     """
-    parts = [streams[f].withColumn("feed", F.lit(f)) for f in ("titles", "ratings")]
-    return _start(parts[0].unionByName(parts[1]), "table-ratings", folders, trigger, "append",
+    return _start(_several(streams, ["titles", "ratings"]), "table-ratings", folders, trigger, "append",
                   batch_fn=rating_batch(folders))
 
 
+def _write_each_version(folder: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, folder, batch_id)
+    return write
+
+
 def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,
                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Lines read, malformed and well-formed per feed and dump, counted as files land.
@@ -159,45 +188,33 @@ def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,
                   batch_fn=_write_each_version(folders.table("row_counts")))
 
 
-def _merge_since(previous: DataFrame | None, fresh: DataFrame, key: str) -> DataFrame:
-    both = fresh if previous is None else previous.unionByName(fresh)
-    return both.groupBy(key).agg(F.min("since").alias("since"))
-
-
 def link_batch(folders: StreamFolders, known_for: bool = True):
     """The micro-batch step of the link stream (see :func:`start_links`)."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        titles = parse_feed(batch.filter(F.col("feed") == "titles").drop("feed"), LAYOUTS["titles"]).rows
-        names = parse_feed(batch.filter(F.col("feed") == "names").drop("feed"), LAYOUTS["names"]).rows
-        credits = parse_feed(batch.filter(F.col("feed") == "principals").drop("feed"), LAYOUTS["principals"]).rows
-
-        title_since = _merge_since(read_version(spark, folders.table("title_since"), before=batch_id),
-                                   titles.groupBy("title_id").agg(F.min("dump_at").alias("since")), "title_id")
-        name_since = _merge_since(read_version(spark, folders.table("name_since"), before=batch_id),
-                                  names.groupBy("name_id").agg(F.min("dump_at").alias("since")), "name_id")
-        fresh = candidates_per_dump(principal_candidates(credits))
-        if known_for:
-            fresh = fresh.unionByName(candidates_per_dump(known_for_candidates(names)))
-        held = read_version(spark, folders.table("candidates"), before=batch_id)
-        candidates = (fresh if held is None else held.unionByName(fresh)).distinct()
+        _merge_since(spark, folders, "title_since", _rows_of(batch, "titles"), batch_id)
+        _merge_since(spark, folders, "name_since", _rows_of(batch, "names"), batch_id)
+        title_since, name_since = (_keyed(spark, folders, name).read() for name in ("title_since", "name_since"))
 
-        write_version(title_since, folders.table("title_since"), batch_id)
-        write_version(name_since, folders.table("name_since"), batch_id)
-        write_version(candidates, folders.table("candidates"), batch_id)
-        batch.unpersist()
-
-        title_since = read_version(spark, folders.table("title_since"))
-        name_since = read_version(spark, folders.table("name_since"))
-        candidates = read_version(spark, folders.table("candidates"))
-        links = keep_with_parents(candidates.filter(F.col("relation_type") == PRINCIPAL),
-                                  title_since, name_since, name_same_dump=False)
+        found = [(PRINCIPAL, principal_candidates(_rows_of(batch, "principals")))]
         if known_for:
-            links = links.unionByName(keep_with_parents(candidates.filter(F.col("relation_type") == KNOWN_FOR),
-                                                        title_since, name_since, name_same_dump=True))
-        write_version(links.select(*LINK_COLUMNS).distinct(), folders.table("links"), batch_id)
+            found.append((KNOWN_FOR, known_for_candidates(_rows_of(batch, "names"))))
+        links = _keyed(spark, folders, "links")
+        held = links.read_before(batch_id)
+        checked = None
+        for relation, fresh in found:
+            rows = fresh.groupBy(*LINK_COLUMNS).agg(F.max("dump_at").alias("dump_at"))
+            if held is not None:
+                waiting = held.filter(~F.col("linked") & (F.col("relation_type") == relation))
+                rows = rows.unionByName(waiting.drop("linked"))
+            rows = parent_presence(rows, title_since, name_since, name_same_dump=relation == KNOWN_FOR)
+            checked = rows if checked is None else checked.unionByName(rows)
+        linked = F.col("title_ok") & F.col("name_ok")
+        links.merge(checked.select(*LINK_COLUMNS, linked.alias("linked"), F.when(~linked, F.col("dump_at")).alias("dump_at")),
+                    batch_id)
+        batch.unpersist()
 
     return step
 
@@ -206,18 +223,14 @@ def start_links(streams: dict[str, DataFrame], folders: StreamFolders, trigger:
                 known_for: bool = True) -> StreamingQuery:
     """Link table of the title, person and principals streams.
 
-    Each micro-batch adds its lines' candidates (one per dump and link) and
-    the first dump of each title and person it defines to tables versioned
-    by batch id, then rebuilds the link set: a candidate is kept when its
-    title came from an earlier dump and its person from an earlier dump (the
-    same dump for known-for links).  A candidate whose parent has not landed
-    yet stays held and is kept once the parent's file lands; a parent file
-    landing late never admits a candidate its dump order rejects.  Without
-    ``known_for`` the table holds the links of credits alone.
+    A candidate is a link when its title came from an earlier dump and its person from an earlier dump (the same dump
+    for known-for links).  Late files only ever make parents older, so a link stays one, and of a candidate that isn't
+    one yet only the last dump matters.  The table holds both: each micro-batch checks its own candidates and those
+    that wait.  A parent file landing late never admits a candidate its dump order rejects.  Without ``known_for`` the
+    table holds the links of credits alone.
     """
-    parts = [streams[f].withColumn("feed", F.lit(f)) for f in ("titles", "names", "principals")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return _start(union, "links", folders, trigger, "append", batch_fn=link_batch(folders, known_for))
+    return _start(_several(streams, ["titles", "names", "principals"]), "links", folders, trigger, "append",
+                  batch_fn=link_batch(folders, known_for))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -229,8 +242,13 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def current_table(spark: SparkSession, folders: StreamFolders, name: str) -> DataFrame | None:
-    """The newest version of a table a streaming job keeps."""
-    return read_version(spark, folders.table(name))
+    """A table that a streaming job keeps, as it stands; None before its first micro-batch."""
+    if name not in KEYED:
+        return read_version(spark, folders.table(name))
+    table = _keyed(spark, folders, name).read()
+    if table is None:
+        return None
+    return (table.filter("linked") if name == "links" else table).select(*COLUMNS[name])
 
 
 def quarantined(spark: SparkSession, folders: StreamFolders, feed: str) -> DataFrame:

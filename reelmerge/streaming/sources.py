@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from reelmerge.session import file_system
+
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()),
     StructField("line_no", LongType()),
@@ -40,15 +42,9 @@ def landed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the complete versions in ``folder``, oldest first."""
-    path, fs = _fs(spark, folder)
+    path, fs = file_system(spark, folder)
     if not fs.exists(path):
         return []
     out = []
@@ -71,8 +67,3 @@ def read_version(spark: SparkSession, folder: str, before: int | None = None) ->
     if not ids:
         return None
     return spark.read.parquet(f"{folder}/batch={ids[-1]}")
-
-
-def read_versions(spark: SparkSession, folder: str, last: int) -> DataFrame:
-    """The rows of every version up to batch id ``last``, for tables whose versions each hold only what a batch brought."""
-    return spark.read.parquet(*[f"{folder}/batch={v}" for v in versions(spark, folder) if v <= last])
