@@ -9,6 +9,8 @@ the longest verbatim match with its place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm import words
 from reelmerge.llm.worker_memory import returning_memory
+from reelmerge.sinks.tables import write_table
 
 PREFIX = 5
 SLICE_BYTES = 1 << 20
@@ -43,61 +46,82 @@ def _prefix_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every start, as many as its count."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class BenchmarkIndex:
-    """The suffixes of benchmark items that begin a window: ``window`` words, or the whole item if it has fewer."""
+    """The suffixes of benchmark items that begin a window: ``window`` words, or the whole item if it has fewer.
+
+    It travels as the items' texts; each Python process that looks something up builds the arrays once.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.window = window
         self.names = [name for name, _ in items]
-        column = pa.array([text for _, text in items], pa.string())
-        parts, item, place, lengths, at = [np.zeros(0, np.uint64)], [], [], [], 0
-        for row, data, offsets in words.text_slices(column):
+        self.texts = [text for _, text in items]
+
+    @cached_property
+    def windows(self) -> SimpleNamespace:
+        """Word hashes of all items; item, first word and length of every window; windows by their first words."""
+        hashes, item, place, lengths, at = [np.zeros(0, np.uint64)], [], [], [], 0
+        for row, data, offsets in words.text_slices(pa.array(self.texts, pa.string())):
             found = words.Words(data, offsets, _SEPARATORS)
-            for i, (begin, end) in enumerate(zip(found.bounds[:-1], found.bounds[1:])):
-                count = int(end - begin)
-                for k in range(max(1, count - window + 1) if count else 0):
-                    item.append(row + i)
-                    place.append(at + int(begin) + k)
-                    lengths.append(min(window, count))
-            parts.append(found.hashes)
+            size = np.diff(found.bounds)
+            count = np.where(size > 0, np.maximum(size - self.window + 1, 1), 0)
+            item.append(np.repeat(row + np.arange(len(size)), count))
+            place.append(_spread(at + found.bounds[:-1], count))
+            lengths.append(np.repeat(np.minimum(size, self.window), count))
+            hashes.append(found.hashes)
             at += len(found.hashes)
-        self.item, self.place = np.array(item, np.int64), np.array(place, np.int64)
-        self.lengths = np.array(lengths, np.int64)
-        hashes = np.concatenate(parts)
-        self.low = _sequences(hashes, self.place, self.lengths, window, 0)
-        self.high = _sequences(hashes, self.place, self.lengths, window, (1 << 64) - 1)
-        self.prefixes = {}
-        for size in np.unique(np.minimum(self.lengths, PREFIX)):
-            chosen = self.place[np.minimum(self.lengths, PREFIX) == size]
-            known = np.unique(_prefix_hashes(hashes, int(size))[chosen])
+        hashes = np.concatenate(hashes)
+        item, place, lengths = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (item, place, lengths))
+        prefixes = {}
+        for size in np.unique(np.minimum(lengths, PREFIX)).tolist():
+            chosen = np.flatnonzero(np.minimum(lengths, PREFIX) == size)
+            own = _prefix_hashes(hashes, size)[place[chosen]]
+            order = np.argsort(own, kind="stable")
+            known, first = np.unique(own[order], return_index=True)
             table = np.zeros(1 << 20, dtype=bool)
             table[known & np.uint64(len(table) - 1)] = True
-            self.prefixes[int(size)] = known, table
+            prefixes[size] = SimpleNamespace(known=known, bounds=np.append(first, len(own)), windows=chosen[order], table=table)
+        return SimpleNamespace(hashes=hashes, item=item, place=place, lengths=lengths, prefixes=prefixes)
 
     def matches(self, found: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every occurrence of a window in a shard: number of the window, first word, text."""
-        begins = []
-        for size, (known, table) in self.prefixes.items():
+        """Every occurrence of a window in a shard: number of the window, first word, text.
+
+        Only windows whose first words stand in the shard are looked up.
+        """
+        own = self.windows
+        begins, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size, prefix in own.prefixes.items():
             hashes = _prefix_hashes(found.hashes, size)
-            maybe = np.flatnonzero(table[hashes & np.uint64(len(table) - 1)])
-            begins.append(maybe[np.isin(hashes[maybe], known)])
-        begins = np.unique(np.concatenate(begins)) if begins else np.zeros(0, np.int64)
+            maybe = np.flatnonzero(prefix.table[hashes & np.uint64(len(prefix.table) - 1)])
+            group = np.minimum(np.searchsorted(prefix.known, hashes[maybe]), len(prefix.known) - 1)
+            same = prefix.known[group] == hashes[maybe]
+            begins.append(maybe[same])
+            group = np.unique(group[same])
+            windows.append(prefix.windows[_spread(prefix.bounds[group], prefix.bounds[group + 1] - prefix.bounds[group])])
+        begins, windows = np.unique(np.concatenate(begins)), np.concatenate(windows)
         text = np.searchsorted(found.bounds, begins, side="right") - 1
         suffixes = _sequences(found.hashes, begins, found.bounds[text + 1] - begins, self.window, 0)
         order = np.argsort(suffixes, kind="stable")
         suffixes, begins, text = suffixes[order], begins[order], text[order]
-        low = np.searchsorted(suffixes, self.low, side="left")
-        count = np.searchsorted(suffixes, self.high, side="right") - low
-        window = np.repeat(np.arange(len(count)), count)
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return window, begins[at], text[at]
+        low, high = (_sequences(own.hashes, own.place[windows], own.lengths[windows], self.window, pad)
+                     for pad in (0, (1 << 64) - 1))
+        low = np.searchsorted(suffixes, low, side="left")
+        count = np.searchsorted(suffixes, high, side="right") - low
+        at = _spread(low, count)
+        return np.repeat(windows, count), begins[at], text[at]
 
 
 def _longest(index: BenchmarkIndex, window: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Join windows that go on in both the item and the text: item, first word, number of words."""
-    item, shift = index.item[window], at - index.place[window]
+    own = index.windows
+    item, shift = own.item[window], at - own.place[window]
     order = np.lexsort((at, shift, item))
-    item, shift, at, ends = item[order], shift[order], at[order], (at + index.lengths[window])[order]
+    item, shift, at, ends = item[order], shift[order], at[order], (at + own.lengths[window])[order]
     new = np.ones(len(at), dtype=bool)
     new[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (at[1:] > ends[:-1])
     first = np.flatnonzero(new)
@@ -129,12 +153,12 @@ def _index_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterat
 
 
 def mark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 13,
-                 block_bytes: int = 4 << 20) -> tuple[DataFrame, list[str]]:
+                 block_bytes: int = 16 << 20) -> tuple[DataFrame, list[str]]:
     """Add the benchmark matches of every whole text as three columns, whose names are also returned.
 
     They hold the number of words, the number of words inside any match, and the longest matches
     (``item_id, start, words``).  The names avoid those of ``documents``.  A benchmark above ``block_bytes`` is looked
-    up block by block, so what tasks receive is bounded.
+    up block by block, with the marks written in between, so that the driver and each task hold one block at a time.
     """
     prefix = "benchmark"
     while any(column.startswith(prefix) for column in documents.columns):
@@ -142,7 +166,11 @@ def mark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     names = [f"{prefix}_{name}" for name in ("words", "hits", "matches")]
     marked = documents.withColumns({
         names[0]: F.lit(0).cast("long"), names[1]: F.lit(0).cast("long"), names[2]: F.array().cast(MATCH_TYPE)})
+    shared = None
     for block in _index_blocks(benchmark, window, block_bytes):
+        if shared:
+            marked = write_table(marked, "benchmark-marks")
+            shared.unpersist()
         shared = documents.sparkSession.sparkContext.broadcast(block)
         marked = marked.mapInArrow(returning_memory(_marker(shared, names)), marked.schema)
     return marked, names
