@@ -2,7 +2,8 @@
 
 ``run(spark, tables_dir)`` takes the ``documents`` table through ``STAGES`` in order.  Each stage is a function
 ``(spark, docs, tables_dir)`` whose result is written as Parquet and read again as the next stage's documents.  All but
-the last return the columns of ``documents``.  Stages set how many rows Spark hands to a Python task at a time.
+the last return the columns of ``documents``.  Stages set how many rows Spark hands to a Python task at a time, which
+``run`` sets back at the end.
 """
 
 from __future__ import annotations
@@ -58,6 +59,10 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; returns the packed pieces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, tables_dir), f"stage-{name}")
+    rows = take_few_rows(spark)
+    try:
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, tables_dir), f"stage-{name}")
+    finally:
+        take_few_rows(spark, int(rows))
     return docs
