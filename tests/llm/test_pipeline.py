@@ -24,3 +24,14 @@ def test_run_packs_every_kept_document(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     sums = packed.groupBy("sequence_id").agg({"length": "sum"}).toPandas()["sum(length)"]
     assert sums.max() <= 2048 and len(sums) <= sums.sum() // 2048 + 1
+
+
+def test_no_documents_make_no_sequences(spark, data_root, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        (table.limit(0) if name == "documents" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() == 0 and "sequence_id" in packed.columns
+    assert spark.conf.get(setting) == before
