@@ -16,8 +16,9 @@ from reelmerge.operators.links import LINK_COLUMNS
 from reelmerge.operators.merge import insert_if_absent, insert_new, pick_per_key, rows_differing, set_union, upsert
 from reelmerge.plans import people, reports, title_pages
 from reelmerge.plans.catalogue import NAME_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, Catalogue, load_kind
-from reelmerge.plans.stored import Merged, merge_dumps
+from reelmerge.plans.stored import Merged, StoredCatalogue, merge_dumps
 from reelmerge.functions import relation_code, strip_space
+from reelmerge.session import new_location
 from reelmerge.sinks import jdbc
 from reelmerge.sinks.tables import write_table
 from reelmerge.sources.dump_files import read_downloads
@@ -307,10 +308,16 @@ def _feeds_around(spark: SparkSession, tables_dir: str, since: str, feeds) -> tu
 
 
 def merge_new_dumps(spark: SparkSession, tables_dir: str, since: str) -> tuple[dict[str, DataFrame], Merged]:
-    """The stored tables of the dumps before ``since``, and what merging all later dumps into them gives."""
+    """The stored tables of the dumps before ``since``, and what loading all later dumps into them gives.
+
+    The tables are kept in a new folder of the shared storage, where the second load writes only the buckets it changes.
+    """
     before, after = _feeds_around(spark, tables_dir, since, ("titles", "names", "principals", "ratings"))
-    stored = write_catalogue(Catalogue(spark, feeds=before), "stored")
-    return stored, merge_dumps(after, stored)
+    catalogue = StoredCatalogue(spark, new_location(spark, "catalogue"))
+    catalogue.load(before)
+    stored = catalogue.tables()
+    changes, malformed = catalogue.load(after)
+    return stored, Merged(catalogue.tables(), changes, malformed)
 
 
 def load_new_dumps(spark: SparkSession, tables_dir: str, since: str = "2026-11-23 00:00:00") -> DataFrame:
