@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node, component``.  Nodes without an edge are absent; null ends and loops are ignored, repeated edges
     count once.  Each pass hangs every node's neighbours on its smallest neighbour, first the larger ones, then the
     smaller ones, until only stars are left, which takes a number of passes that grows with the logarithm of the
-    longest path.  Minima are partial aggregates, and every pass is written to the shared folder, so hubs are split
-    by adaptive joins and a lost executor costs one pass.
+    longest path.  Minima are partial aggregates, and every pass is written to the shared folder, so a lost
+    executor costs one pass.  All edges of a hub meet in one task when they are joined with the minima.
     """
     stars = write_table(_distinct_edges(edges.select("a", "b")), "component-edges")
     while True:
