@@ -291,7 +291,7 @@ def load_downloads(spark: SparkSession, files: dict) -> DataFrame:
 
     The tables and the malformed lines are written to the shared folder.  Returns the tables in one.
     """
-    cat = Catalogue(spark, feeds=read_downloads(spark, files))
+    cat = Catalogue(spark, feeds=read_downloads(spark, files, store=True))
     tables = write_catalogue(cat, "downloaded")
     write_table(reports.malformed_lines(cat), "downloaded-quarantine")
     return in_one_table(tables, REQUESTED_COLUMNS)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def dump_time_from_name(file_name) -> F.Column:
 
 
 def read_dump_files(spark: SparkSession, path: str | list[str],
-                    dump_at: dt.datetime | Mapping[str, dt.datetime] | None = None) -> DataFrame:
+                    dump_at: dt.datetime | Mapping[str, dt.datetime] | None = None, store: bool = False) -> DataFrame:
     """Raw lines of every dump file under ``path`` (a folder or glob), header lines included.
 
     Lines end at a line feed only; a carriage return before it stays in the
@@ -52,7 +53,9 @@ def read_dump_files(spark: SparkSession, path: str | list[str],
     reader and named without the suffix.  ``dump_at`` is the dump time of files
     that have none in their name (naive times are UTC), or gives each file's own
     by path; without it such files are an error when their lines are read, since
-    loads order lines by dump.
+    loads order lines by dump.  With ``store`` the text is copied to the shared
+    folder first: a compressed file, which only one task can read, is then read
+    once, and whatever follows spreads over many tasks.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
@@ -60,28 +63,32 @@ def read_dump_files(spark: SparkSession, path: str | list[str],
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("_id")))
-    blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
+    if store:
+        raw = write_table(raw, "dump-text")
+    # One row per split of a file: its name and time are worked out here, once, and not for every line.  They come from an
+    # aggregate, since a later filter on them would be moved down to the lines if they came from a grouping column.
+    blocks = raw.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"), F.min("_path").alias("_file"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first_id",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    base = F.regexp_extract(F.col("_path"), r"([^/]+)$", 1)
-    name = F.regexp_replace(base, r"\.gz$", "")
-    missing = F.raise_error(F.concat(F.lit("no dump time in the name of "), name, F.lit(" and none given")))
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    base = F.regexp_extract(F.col("_file"), r"([^/]+)$", 1)
+    blocks = blocks.withColumn("file_name", F.regexp_replace(base, r"\.gz$", ""))
+    missing = F.raise_error(F.concat(F.lit("no dump time in the name of "), F.col("file_name"), F.lit(" and none given")))
     if isinstance(dump_at, Mapping):
         times = [(_qualified(spark, file), _utc(time)) for file, time in dump_at.items()]
         times = spark.createDataFrame(times, "_key string, _time timestamp")
-        raw = raw.withColumn("_key", F.regexp_replace("_path", r"^(\w+):/+", "$1:/")).join(times, "_key", "left")
+        blocks = blocks.withColumn("_key", F.regexp_replace("_file", r"^(\w+):/+", "$1:/")).join(times, "_key", "left")
         untimed = F.coalesce("_time", missing.cast("timestamp"))
     elif dump_at is None:
         untimed = missing
     else:
         untimed = F.timestamp_micros(F.lit(round(_utc(dump_at).timestamp() * 1_000_000)))
-    return (raw.join(offsets, ["_path", "_block"])
-            .select(name.alias("file_name"),
+    blocks = blocks.select("_path", "_block", "_first_id", "_offset", "file_name",
+                           F.coalesce(dump_time_from_name(F.col("file_name")), untimed.cast("timestamp")).alias("dump_at"))
+    return (raw.join(F.broadcast(blocks), ["_path", "_block"])
+            .select("file_name",
                     (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
-                    "line",
-                    F.coalesce(dump_time_from_name(name), untimed.cast("timestamp")).alias("dump_at"),
-                    "landed_at"))
+                    "line", "dump_at", "landed_at"))
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -92,11 +99,13 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return f"{scheme}:/{rest.lstrip('/')}"
 
 
-def read_downloads(spark: SparkSession, files: Mapping[str, dt.datetime | None]) -> dict[str, DataFrame]:
+def read_downloads(spark: SparkSession, files: Mapping[str, dt.datetime | None],
+                   store: bool = False) -> dict[str, DataFrame]:
     """The raw lines of downloaded dump files by feed, for files under their published names (``title.ratings.tsv.gz``).
 
     Published names are the same in every download and carry no time, so ``files`` gives each path its dump time.  A file
     without one, or with a name that no feed has, is an error.  Two files of one feed can't be of the same time.
+    ``store`` copies the text of all feeds at the same time (see :func:`read_dump_files`).
     """
     by_feed: dict[str, dict[str, dt.datetime]] = {}
     for path, time in files.items():
@@ -109,7 +118,8 @@ def read_downloads(spark: SparkSession, files: Mapping[str, dt.datetime | None])
         if _utc(time) in map(_utc, own.values()):
             raise ValueError(f"{path} has the dump time of another {kind} file")
         own[path] = time
-    return {feed: read_dump_files(spark, list(own), own) for feed, own in by_feed.items()}
+    with ThreadPoolExecutor(len(PUBLISHED)) as pool:
+        return dict(zip(by_feed, pool.map(lambda own: read_dump_files(spark, list(own), own, store), by_feed.values())))
 
 
 def _utc(time: dt.datetime) -> dt.datetime:

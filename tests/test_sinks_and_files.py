@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import gzip
 import os
 import tempfile
@@ -129,3 +130,12 @@ def test_downloads_share_names_and_get_their_times_by_path(spark):
             read_downloads(spark, wrong)
     with pytest.raises(Exception, match="no dump time"):
         read_dump_files(spark, list(files), {known: files[known]}).collect()
+
+
+def test_names_and_times_are_worked_out_per_file_and_not_per_line(spark, tmp_path):
+    (tmp_path / "title.ratings.20261102T0300.p000.tsv").write_text("titleId\taverageRating\tnumVotes\ntt1\t5.0\t7\n")
+    lines = read_dump_files(spark, str(tmp_path)).filter("line_no > 1 and dump_at is not null and file_name is not null")
+    assert lines.count() == 1
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"regexp_extract\((\w+)#", plan)) <= {"_file", "file_name"}
+    assert "regexp_extract(_metadata" not in plan
