@@ -129,7 +129,7 @@ def with_load_position(lines: DataFrame) -> DataFrame:
     per_file = lines.groupBy("dump_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("dump_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("dump_at", "file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return (lines.join(offsets, ["dump_at", "file_name"])
+    return (lines.join(F.broadcast(offsets), ["dump_at", "file_name"])
             .withColumn("ord", (F.col("offset") + F.col("line_no") - 1).cast("bigint"))
             .drop("offset"))
 
