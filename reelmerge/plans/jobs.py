@@ -372,8 +372,11 @@ def season_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_tables(cat: Catalogue, load: str) -> dict[str, DataFrame]:
-    tables = write_catalogue(cat, load)
-    return tables | _written({"crew": cat.crew, "episodes": cat.episodes, "akas": cat.alternative_titles}, load)
+    """The tables that title records are made of; titles and people are read where their first lines are stored."""
+    cat.pin_parents()
+    others = {"ratings": cat.ratings, "links": cat.links, "crew": cat.crew, "episodes": cat.episodes,
+              "akas": cat.alternative_titles}
+    return {"titles": cat.titles, "names": cat.names} | _written(others, load)
 
 
 def title_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

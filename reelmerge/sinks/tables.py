@@ -18,10 +18,11 @@ def write_table(df: DataFrame, name: str, location: str | None = None, partition
     """Write ``df`` as Parquet to ``location`` (a new shared folder by default) and read it back.
 
     ``partitions`` bounds the number of output files for small tables; big
-    tables keep the partitioning of their last shuffle.
+    tables keep the partitioning of their last shuffle.  Files are compressed by
+    Zstandard, which takes less of the shared storage than Spark's default.
     """
     spark = df.sparkSession
     location = location or new_location(spark, name)
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(location)
+    out.write.mode("errorifexists").option("compression", "zstd").parquet(location)
     return spark.read.parquet(location)

@@ -76,3 +76,11 @@ def test_records_and_their_refresh(spark, cat):
         assert (r["title_id"], *tuple(r)[2:]) == tuple(records[key])
     again = merge_dumps(_feeds(spark, lambda at: at >= day(9)), merged.tables)
     assert all(rows.isEmpty() for rows in again.changes.values())
+
+
+def test_records_read_titles_and_people_where_first_lines_are_stored(spark, cat):
+    tables = jobs._record_tables(Catalogue(spark, feeds=_feeds(spark, lambda at: True)), "records")
+    for name, firsts in (("titles", "title-firsts"), ("names", "name-firsts")):
+        assert all(firsts in file for file in tables[name].inputFiles())
+        assert sorted(map(str, tables[name].collect())) == sorted(map(str, getattr(cat, name).collect()))
+    assert all(".zstd.parquet" in file or ".zst" in file for table in tables.values() for file in table.inputFiles())
