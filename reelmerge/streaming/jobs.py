@@ -6,15 +6,15 @@ batch load, whatever order the files arrived in:
 
 * titles and people keep each key's first well-formed line in load order, so
   a late file of an earlier dump displaces a row first taken from a later one;
-* ratings keep the last line of each title, which waits until a title dump
-  that it can depend on lands;
-* links keep each candidate that still lacks a parent until the parent's dump
-  lands;
+* ratings keep the last line of each title, which counts once a title dump
+  that it can depend on has landed;
+* links keep the last dump of each candidate, which is a link once the dumps of
+  its parents have landed;
 * row counts are a streaming count per feed and dump with no watermark, so
   no late line is ever dropped.
 
-All but the counts are :class:`~reelmerge.sinks.keyed_tables.KeyedTable`, cut
-into buckets by key, of which a micro-batch writes only those that it changes.
+All but the counts are kept as :class:`~reelmerge.streaming.sources.GrowingTable`:
+a micro-batch costs what its own rows cost, however large the tables have become.
 
 Malformed lines go to a Parquet quarantine through the file sink, which
 records every batch it commits and so writes each line once across
@@ -31,10 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmerge.functions.text import KNOWN_FOR, PRINCIPAL
-from reelmerge.operators.links import LINK_COLUMNS, known_for_candidates, parent_presence, principal_candidates
-from reelmerge.sinks.keyed_tables import KeyedTable
+from reelmerge.operators.links import LINK_COLUMNS, keep_with_parents, known_for_candidates, principal_candidates
 from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, data_lines, parse_feed, parse_lines
-from reelmerge.streaming.sources import read_version, write_version
+from reelmerge.streaming.sources import GrowingTable, read_version, write_version
 
 # What readers of a table see.
 COLUMNS = {
@@ -43,16 +42,15 @@ COLUMNS = {
     "ratings": ["title_id", "average_rating", "num_votes"],
     "links": LINK_COLUMNS,
 }
-# Tables that micro-batches merge into: keys, order, and whether the last row of a key stays or the first.
-KEYED = {
+# Tables that micro-batches add to: keys, order, and whether the last row of a key stays or the first.
+GROWING = {
     "titles": (["title_id"], LOAD_ORDER, False),
     "names": (["name_id"], LOAD_ORDER, False),
     "rated_titles": (["title_id"], ["since"], False),
     "last_ratings": (["title_id"], LOAD_ORDER, True),
-    "ratings": (["title_id"], LOAD_ORDER, True),
     "title_since": (["title_id"], ["since"], False),
     "name_since": (["name_id"], ["since"], False),
-    "links": (LINK_COLUMNS, ["linked", "dump_at"], True),
+    "candidates": (LINK_COLUMNS, ["dump_at"], True),
 }
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -91,16 +89,16 @@ def start_quarantine(lines: DataFrame, feed: str, folders: StreamFolders,
     return _start(malformed, f"quarantine-{feed}", folders, trigger, "append", path=folders.quarantine(feed))
 
 
-def _keyed(spark: SparkSession, folders: StreamFolders, name: str) -> KeyedTable:
-    """A table that micro-batches merge into."""
-    keys, order, last = KEYED[name]
-    return KeyedTable(spark, folders.table(name), keys, order, last)
+def _growing(spark: SparkSession, folders: StreamFolders, name: str) -> GrowingTable:
+    """A table that micro-batches add to."""
+    keys, order, last = GROWING[name]
+    return GrowingTable(spark, folders.table(name), keys, order, last)
 
 
-def _merge_since(spark: SparkSession, folders: StreamFolders, name: str, rows: DataFrame, batch_id: int) -> list[int]:
-    """Keep the first dump of every key of parsed rows; returns the buckets that changed."""
-    table = _keyed(spark, folders, name)
-    return table.merge(rows.select(*table.keys, F.col("dump_at").alias("since")), batch_id)
+def _add_since(spark: SparkSession, folders: StreamFolders, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Keep the first dump of every key of parsed rows."""
+    table = _growing(spark, folders, name)
+    table.add(rows.select(*table.keys, F.col("dump_at").alias("since")), batch_id)
 
 
 def _rows_of(batch: DataFrame, feed: str) -> DataFrame:
@@ -123,7 +121,7 @@ def start_first_line_table(lines: DataFrame, feed: str, folders: StreamFolders,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = parse_feed(batch, LAYOUTS[feed]).rows.select(*COLUMNS[feed], *LOAD_ORDER)
-        _keyed(batch.sparkSession, folders, feed).merge(rows, batch_id)
+        _growing(batch.sparkSession, folders, feed).add(rows, batch_id)
 
     return _start(lines, f"table-{feed}", folders, trigger, "append", batch_fn=step)
 
@@ -134,13 +132,10 @@ def rating_batch(folders: StreamFolders):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        last_ratings = _keyed(spark, folders, "last_ratings")
-        changed = {*_merge_since(spark, folders, "rated_titles", _rows_of(batch, "titles"), batch_id),
-                   *last_ratings.merge(_rows_of(batch, "ratings").select(*COLUMNS["ratings"], *LOAD_ORDER), batch_id)}
+        _add_since(spark, folders, "rated_titles", _rows_of(batch, "titles"), batch_id)
+        ratings = _rows_of(batch, "ratings").select(*COLUMNS["ratings"], *LOAD_ORDER)
+        _growing(spark, folders, "last_ratings").add(ratings, batch_id)
         batch.unpersist()
-        since = _keyed(spark, folders, "rated_titles").read(changed)
-        kept = last_ratings.read(changed).join(since, "title_id").filter(F.col("since") < F.col("dump_at"))
-        _keyed(spark, folders, "ratings").merge(kept.drop("since"), batch_id)
 
     return step
 
@@ -150,8 +145,7 @@ def start_rating_table(streams: dict[str, DataFrame], folders: StreamFolders,
     """Rating table of the title and rating streams.
 
     A rating counts when its title was stored by a title dump earlier than its own dump.  If any rating of a title
-    counts, its last one does, so only that one is held: it waits until the file that defines its title lands.  The
-    tables of titles and ratings share their buckets, and only changed ones are joined.
+    counts, its last one does, so only that one is held: it waits until the file that defines its title lands.
     """
     return _start(_several(streams, ["titles", "ratings"]), "table-ratings", folders, trigger, "append",
                   batch_fn=rating_batch(folders))
@@ -194,26 +188,12 @@ def link_batch(folders: StreamFolders, known_for: bool = True):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        _merge_since(spark, folders, "title_since", _rows_of(batch, "titles"), batch_id)
-        _merge_since(spark, folders, "name_since", _rows_of(batch, "names"), batch_id)
-        title_since, name_since = (_keyed(spark, folders, name).read() for name in ("title_since", "name_since"))
-
-        found = [(PRINCIPAL, principal_candidates(_rows_of(batch, "principals")))]
+        _add_since(spark, folders, "title_since", _rows_of(batch, "titles"), batch_id)
+        _add_since(spark, folders, "name_since", _rows_of(batch, "names"), batch_id)
+        found = principal_candidates(_rows_of(batch, "principals"))
         if known_for:
-            found.append((KNOWN_FOR, known_for_candidates(_rows_of(batch, "names"))))
-        links = _keyed(spark, folders, "links")
-        held = links.read_before(batch_id)
-        checked = None
-        for relation, fresh in found:
-            rows = fresh.groupBy(*LINK_COLUMNS).agg(F.max("dump_at").alias("dump_at"))
-            if held is not None:
-                waiting = held.filter(~F.col("linked") & (F.col("relation_type") == relation))
-                rows = rows.unionByName(waiting.drop("linked"))
-            rows = parent_presence(rows, title_since, name_since, name_same_dump=relation == KNOWN_FOR)
-            checked = rows if checked is None else checked.unionByName(rows)
-        linked = F.col("title_ok") & F.col("name_ok")
-        links.merge(checked.select(*LINK_COLUMNS, linked.alias("linked"), F.when(~linked, F.col("dump_at")).alias("dump_at")),
-                    batch_id)
+            found = found.unionByName(known_for_candidates(_rows_of(batch, "names")))
+        _growing(spark, folders, "candidates").add(found.select(*LINK_COLUMNS, "dump_at"), batch_id)
         batch.unpersist()
 
     return step
@@ -224,10 +204,9 @@ def start_links(streams: dict[str, DataFrame], folders: StreamFolders, trigger:
     """Link table of the title, person and principals streams.
 
     A candidate is a link when its title came from an earlier dump and its person from an earlier dump (the same dump
-    for known-for links).  Late files only ever make parents older, so a link stays one, and of a candidate that isn't
-    one yet only the last dump matters.  The table holds both: each micro-batch checks its own candidates and those
-    that wait.  A parent file landing late never admits a candidate its dump order rejects.  Without ``known_for`` the
-    table holds the links of credits alone.
+    for known-for links).  If any dump of a candidate makes it a link, its last one does, so only that one is held: it
+    waits until the files that define its parents land.  A parent file landing late never admits a candidate its dump
+    order rejects.  Without ``known_for`` the table holds the links of credits alone.
     """
     return _start(_several(streams, ["titles", "names", "principals"]), "links", folders, trigger, "append",
                   batch_fn=link_batch(folders, known_for))
@@ -243,12 +222,34 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def current_table(spark: SparkSession, folders: StreamFolders, name: str) -> DataFrame | None:
     """A table that a streaming job keeps, as it stands; None before its first micro-batch."""
-    if name not in KEYED:
+    if name == "ratings":
+        table = _current_ratings(spark, folders)
+    elif name == "links":
+        table = _current_links(spark, folders)
+    elif name in GROWING:
+        table = _growing(spark, folders, name).read()
+    else:
         return read_version(spark, folders.table(name))
-    table = _keyed(spark, folders, name).read()
-    if table is None:
+    return None if table is None else table.select(*COLUMNS[name])
+
+
+def _current_ratings(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:
+    """The last rating of every title that an earlier dump stored."""
+    ratings = _growing(spark, folders, "last_ratings").read()
+    if ratings is None:
+        return None
+    return ratings.join(_growing(spark, folders, "rated_titles").read(), "title_id").filter("since < dump_at")
+
+
+def _current_links(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:
+    """The candidates whose title and person were stored before them."""
+    candidates = _growing(spark, folders, "candidates").read()
+    if candidates is None:
         return None
-    return (table.filter("linked") if name == "links" else table).select(*COLUMNS[name])
+    title_since, name_since = (_growing(spark, folders, name).read() for name in ("title_since", "name_since"))
+    kept = [keep_with_parents(candidates.filter(F.col("relation_type") == relation), title_since, name_since,
+                              name_same_dump=relation == KNOWN_FOR) for relation in (PRINCIPAL, KNOWN_FOR)]
+    return kept[0].unionByName(kept[1])
 
 
 def quarantined(spark: SparkSession, folders: StreamFolders, feed: str) -> DataFrame:

@@ -12,13 +12,21 @@ Versioned tables: a streaming job rewrites its result once per micro-batch
 into ``<folder>/batch=<id>``.  A batch that runs again after a failure
 overwrites its own version, so a table version is written exactly once per
 batch id and the newest version is the current table.
+
+Growing tables: a table with one row per key would cost its whole size in every
+micro-batch if it were rewritten each time.  So each micro-batch only adds its
+own rows (:class:`GrowingTable`), and the rows that stay are picked now and then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from reelmerge.operators.merge import pick_per_key
 from reelmerge.session import file_system
 
 LINE_SCHEMA = StructType([
@@ -67,3 +75,40 @@ def read_version(spark: SparkSession, folder: str, before: int | None = None) ->
     if not ids:
         return None
     return spark.read.parquet(f"{folder}/batch={ids[-1]}")
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table in ``folder`` that micro-batches add rows to, with one row per ``keys``: the first by ``order``, or the last.
+
+    A micro-batch writes its own rows and reads no others.  After the 1st, 2nd, 4th, 8th and so on, the rows that stay are
+    picked from all so far and written too, which together costs about twice the last time.  Readers start from there and
+    pick from the rows added since.  A batch that runs again leaves what it had finished as it is.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    last: bool = False
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch."""
+        self._write(rows, "added", batch_id)
+        if batch_id & (batch_id + 1) == 0:
+            self._write(self.read(before=batch_id), "picked", batch_id)
+
+    def _write(self, rows: DataFrame, part: str, batch_id: int) -> None:
+        done, files = file_system(self.spark, f"{self.folder}/{part}/batch={batch_id}/_SUCCESS")
+        if not files.exists(done):
+            write_version(rows, f"{self.folder}/{part}", batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows, None before the first micro-batch.  ``before`` passes over picks from that batch on."""
+        picked = [v for v in versions(self.spark, f"{self.folder}/picked") if before is None or v < before][-1:]
+        added = [v for v in versions(self.spark, f"{self.folder}/added") if not picked or v > picked[0]]
+        paths = [f"{self.folder}/{part}/batch={v}" for part, found in (("picked", picked), ("added", added)) for v in found]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return pick_per_key(rows, self.keys, self.order, self.last) if added else rows

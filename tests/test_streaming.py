@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from reelmerge.streaming import jobs
-from reelmerge.streaming.sources import landed_lines
+from reelmerge.streaming.sources import GrowingTable, landed_lines
 from reelmerge.plans.catalogue import Catalogue
 
 from builders import day, feed_df
@@ -70,3 +71,32 @@ def test_rating_waits_for_its_title(spark):
     assert run() == []
     _land(titles, incoming["titles"])
     assert run() == [("tt1", 6.0, 6)]
+
+
+def test_micro_batches_write_in_proportion_to_their_rows(spark):
+    files, titles = 8, 20
+    feed = feed_df(spark, "titles", [
+        (day(2), part, [f"tt{part}-{i}\tshort\tT\tT\t0\t\\N\t\\N\t\\N\t\\N" for i in range(titles)]) for part in range(files)])
+    root = tempfile.mkdtemp(prefix="stream-")
+    folders = jobs.StreamFolders(output=os.path.join(root, "out"), checkpoints=os.path.join(root, "cp"))
+    _land(feed, os.path.join(root, "in"))
+    jobs.await_all([jobs.start_first_line_table(landed_lines(spark, os.path.join(root, "in"), 1), "titles", folders)])
+    assert jobs.current_table(spark, folders, "titles").count() == files * titles
+    written = glob.glob(os.path.join(folders.table("titles"), "**", "*.parquet"), recursive=True)
+    assert spark.read.parquet(*written).count() <= 3 * files * titles
+
+
+def test_growing_table_keeps_one_row_per_key(spark):
+    schema = "key string, at int, value string"
+    loads = [[("a", 5, "a5"), ("a", 7, "a7"), (None, 5, "none")], [("a", 3, "a3"), ("c", 1, "c1")], [("a", 9, "a9"), ("b", 2, "b2")],
+             [], [("c", 0, "c0"), (None, 6, "none later")]]
+    tables = {last: GrowingTable(spark, tempfile.mkdtemp(prefix="growing-"), ["key"], ["at"], last) for last in (False, True)}
+    for last, table in tables.items():
+        assert table.read() is None
+        want = {}
+        for batch_id, load in enumerate(loads):
+            for _ in range(2):  # as after a failure
+                table.add(spark.createDataFrame(load, schema), batch_id)
+            for row in load:
+                want[row[0]] = (max if last else min)(row, want.get(row[0], row), key=lambda r: r[1])
+            assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.values(), key=str)
