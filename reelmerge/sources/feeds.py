@@ -92,10 +92,14 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{FEED_TABLES[feed]}.parquet")
 
 
+def text_lines(feed_df: DataFrame) -> DataFrame:
+    """Every line with one trailing carriage return removed."""
+    return feed_df.select(*LINE_COLUMNS, drop_trailing_cr("line").alias("text"))
+
+
 def data_lines(feed_df: DataFrame) -> DataFrame:
     """Every line but line 1 of each file, with one trailing carriage return removed."""
-    return (feed_df.filter(F.col("line_no") > 1)
-            .select(*LINE_COLUMNS, drop_trailing_cr("line").alias("text")))
+    return text_lines(feed_df.filter(F.col("line_no") > 1))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmerge.functions.text import KNOWN_FOR, PRINCIPAL
 from reelmerge.operators.links import LINK_COLUMNS, keep_with_parents, known_for_candidates, principal_candidates
-from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, data_lines, parse_feed, parse_lines
+from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, parse_feed, parse_lines, text_lines
 from reelmerge.streaming.sources import GrowingTable, read_version, write_version
 
 # What readers of a table see.
@@ -53,6 +53,8 @@ GROWING = {
     "candidates": (LINK_COLUMNS, ["dump_at"], True),
 }
 AVAILABLE_NOW = {"availableNow": True}
+# Row counts have one short row per feed and dump, for which a few partitions do.
+COUNT_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -166,11 +168,10 @@ def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,
     """
     parts = []
     for feed, lines in streams.items():
-        parsed = parse_lines(data_lines(lines), LAYOUTS[feed])
-        parts.append(parsed.select(F.lit(feed).alias("feed"), "dump_at", F.lit(1).alias("data"),
-                                   F.col("reason").isNotNull().cast("int").alias("malformed")))
-        parts.append(lines.filter(F.col("line_no") == 1).select(
-            F.lit(feed).alias("feed"), "dump_at", F.lit(0).alias("data"), F.lit(0).alias("malformed")))
+        parsed = parse_lines(text_lines(lines.filter("line_no >= 1")), LAYOUTS[feed])
+        data = F.col("line_no") > 1
+        parts.append(parsed.select(F.lit(feed).alias("feed"), "dump_at", data.cast("int").alias("data"),
+                                   (data & F.col("reason").isNotNull()).cast("int").alias("malformed")))
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
@@ -178,8 +179,16 @@ def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,
               .agg(F.sum("data").cast("bigint").alias("rows_read"),
                    F.sum("malformed").cast("bigint").alias("rows_malformed"))
               .withColumn("rows_well_formed", F.col("rows_read") - F.col("rows_malformed")))
-    return _start(counts, "row-counts", folders, trigger, "complete",
-                  batch_fn=_write_each_version(folders.table("row_counts")))
+    # Every micro-batch runs a task for each partition of the state, so the session's number is lowered while the stream
+    # takes it over.
+    conf, setting = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(setting)
+    conf.set(setting, min(int(partitions), COUNT_PARTITIONS))
+    try:
+        return _start(counts, "row-counts", folders, trigger, "complete",
+                      batch_fn=_write_each_version(folders.table("row_counts")))
+    finally:
+        conf.set(setting, partitions)
 
 
 def link_batch(folders: StreamFolders, known_for: bool = True):

@@ -100,3 +100,21 @@ def test_growing_table_keeps_one_row_per_key(spark):
             for row in load:
                 want[row[0]] = (max if last else min)(row, want.get(row[0], row), key=lambda r: r[1])
             assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.values(), key=str)
+
+
+def test_row_counts_take_few_tasks_and_leave_the_session_as_it_was(spark):
+    lines = feed_df(spark, "titles", [(day(2), 0, ["tt1\tshort\tOne\tOne\t0\t\\N\t\\N\t\\N\t\\N", "bad line"]), (day(9), 0, [])])
+    root = tempfile.mkdtemp(prefix="stream-")
+    folders = jobs.StreamFolders(output=os.path.join(root, "out"), checkpoints=os.path.join(root, "cp"))
+    _land(lines, os.path.join(root, "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        query = jobs.start_row_counts({"titles": landed_lines(spark, os.path.join(root, "in"))}, folders)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+        jobs.await_all([query])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    counts = {r["dump_at"]: r[2:] for r in jobs.current_table(spark, folders, "row_counts").collect()}
+    assert counts == {day(2): (2, 1, 1), day(9): (0, 0, 0)}
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= 4
