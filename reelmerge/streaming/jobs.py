@@ -15,6 +15,8 @@ batch load, whatever order the files arrived in:
 
 All but the counts are kept as :class:`~reelmerge.streaming.sources.GrowingTable`:
 a micro-batch costs what its own rows cost, however large the tables have become.
+Lines are parsed within the stream, and each micro-batch is one pass over its files
+and one write, also where it brings several feeds.
 
 Malformed lines go to a Parquet quarantine through the file sink, which
 records every batch it commits and so writes each line once across
@@ -24,6 +26,7 @@ and outputs belong in shared storage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmerge.functions.text import KNOWN_FOR, PRINCIPAL
 from reelmerge.operators.links import LINK_COLUMNS, keep_with_parents, known_for_candidates, principal_candidates
 from reelmerge.sources.feeds import LAYOUTS, LOAD_ORDER, NAMES, TITLES, parse_feed, parse_lines, text_lines
-from reelmerge.streaming.sources import GrowingTable, read_version, write_version
+from reelmerge.streaming.sources import GrowingTable, read_version, write_once, write_version
 
 # What readers of a table see.
 COLUMNS = {
@@ -42,19 +45,40 @@ COLUMNS = {
     "ratings": ["title_id", "average_rating", "num_votes"],
     "links": LINK_COLUMNS,
 }
-# Tables that micro-batches add to: keys, order, and whether the last row of a key stays or the first.
+
+
+def _first_dumps(feed: str, key: str):
+    """The dumps that bring each key of a feed, out of the rows of several feeds."""
+    return lambda rows: rows.filter(F.col("feed") == feed).select(key, F.col("dump_at").alias("since"))
+
+
+def _last_ratings(rows: DataFrame) -> DataFrame:
+    return rows.filter("feed = 'ratings'").select(*COLUMNS["ratings"], *LOAD_ORDER)
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Candidate links of credit and person rows."""
+    credits = principal_candidates(rows.filter("feed = 'principals'"))
+    known_for = known_for_candidates(rows.filter("feed = 'names'"))
+    return credits.unionByName(known_for).select(*LINK_COLUMNS, "dump_at")
+
+
+# Tables that micro-batches add to: keys, order, whether the last row of a key stays or the first, and for those made from
+# the rows of several feeds, where these are and how.
 GROWING = {
     "titles": (["title_id"], LOAD_ORDER, False),
     "names": (["name_id"], LOAD_ORDER, False),
-    "rated_titles": (["title_id"], ["since"], False),
-    "last_ratings": (["title_id"], LOAD_ORDER, True),
-    "title_since": (["title_id"], ["since"], False),
-    "name_since": (["name_id"], ["since"], False),
-    "candidates": (LINK_COLUMNS, ["dump_at"], True),
+    "rated_titles": (["title_id"], ["since"], False, "rating_rows", _first_dumps("titles", "title_id")),
+    "last_ratings": (["title_id"], LOAD_ORDER, True, "rating_rows", _last_ratings),
+    "title_since": (["title_id"], ["since"], False, "link_rows", _first_dumps("titles", "title_id")),
+    "name_since": (["name_id"], ["since"], False, "link_rows", _first_dumps("names", "name_id")),
+    "candidates": (LINK_COLUMNS, ["dump_at"], True, "link_rows", _candidates),
 }
 AVAILABLE_NOW = {"availableNow": True}
 # Row counts have one short row per feed and dump, for which a few partitions do.
 COUNT_PARTITIONS = 4
+# A micro-batch of so many files is listed without a Spark job, which would take longer than the listing.
+FILES_LISTED_DIRECTLY = 100
 
 
 @dataclass(frozen=True)
@@ -74,14 +98,24 @@ class StreamFolders:
         return f"{self.checkpoints}/{name}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, choose):
+    """Hold a session setting, a whole number, as ``choose`` changes it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(choose(int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _start(df: DataFrame, name: str, folders: StreamFolders, trigger: dict, output_mode: str,
            batch_fn=None, path: str | None = None) -> StreamingQuery:
     writer = (df.writeStream.queryName(f"{name}-{abs(hash(folders.output)) % 10**8}")
               .option("checkpointLocation", folders.checkpoint(name))
               .outputMode(output_mode).trigger(**trigger))
-    if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
-    return writer.format("parquet").start(path)
+    writer = writer.format("parquet") if batch_fn is None else writer.foreachBatch(batch_fn)
+    return writer.start(path)
 
 
 def start_quarantine(lines: DataFrame, feed: str, folders: StreamFolders,
@@ -93,53 +127,45 @@ def start_quarantine(lines: DataFrame, feed: str, folders: StreamFolders,
 
 def _growing(spark: SparkSession, folders: StreamFolders, name: str) -> GrowingTable:
     """A table that micro-batches add to."""
-    keys, order, last = GROWING[name]
-    return GrowingTable(spark, folders.table(name), keys, order, last)
+    keys, order, last, *shared = GROWING[name]
+    added, derive = shared or (None, None)
+    return GrowingTable(spark, folders.table(name), keys, order, last, added and folders.table(added), derive)
 
 
-def _add_since(spark: SparkSession, folders: StreamFolders, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Keep the first dump of every key of parsed rows."""
-    table = _growing(spark, folders, name)
-    table.add(rows.select(*table.keys, F.col("dump_at").alias("since")), batch_id)
+def _rows_of(lines: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """Well-formed rows of a feed stream."""
+    return parse_feed(lines, LAYOUTS[feed]).rows.select(*columns, *LOAD_ORDER)
 
 
-def _rows_of(batch: DataFrame, feed: str) -> DataFrame:
-    """Well-formed rows of one feed of a micro-batch that holds several."""
-    return parse_feed(batch.filter(F.col("feed") == feed).drop("feed"), LAYOUTS[feed]).rows
-
-
-def _several(streams: dict[str, DataFrame], feeds: list[str]) -> DataFrame:
-    """The lines of several feeds as one stream."""
+def _several(rows: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several feeds as one stream; columns that a feed lacks are null."""
     union = None
-    for feed in feeds:
-        lines = streams[feed].withColumn("feed", F.lit(feed))
-        union = lines if union is None else union.unionByName(lines)
+    for feed, own in rows.items():
+        own = own.withColumn("feed", F.lit(feed))
+        union = own if union is None else union.unionByName(own, allowMissingColumns=True)
     return union
 
 
-def start_first_line_table(lines: DataFrame, feed: str, folders: StreamFolders,
-                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Insert-only table of a title or person stream: each key's first well-formed line in load order."""
+def _add_rows(folders: StreamFolders, added: str):
+    """The micro-batch step of a stream of several feeds: its rows are written once, for all tables made from them."""
+    tables = [name for name, kept in GROWING.items() if added in kept[3:]]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_feed(batch, LAYOUTS[feed]).rows.select(*COLUMNS[feed], *LOAD_ORDER)
-        _growing(batch.sparkSession, folders, feed).add(rows, batch_id)
+        write_once(batch, folders.table(added), batch_id)
+        for name in tables:
+            _growing(batch.sparkSession, folders, name).pick(batch_id)
 
-    return _start(lines, f"table-{feed}", folders, trigger, "append", batch_fn=step)
+    return step
 
 
-def rating_batch(folders: StreamFolders):
-    """The micro-batch step of the rating stream (see :func:`start_rating_table`)."""
+def start_first_line_table(lines: DataFrame, feed: str, folders: StreamFolders,
+                           trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Insert-only table of a title or person stream: each key's first well-formed line in load order."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        _add_since(spark, folders, "rated_titles", _rows_of(batch, "titles"), batch_id)
-        ratings = _rows_of(batch, "ratings").select(*COLUMNS["ratings"], *LOAD_ORDER)
-        _growing(spark, folders, "last_ratings").add(ratings, batch_id)
-        batch.unpersist()
+        _growing(batch.sparkSession, folders, feed).add(batch, batch_id)
 
-    return step
+    return _start(_rows_of(lines, feed, COLUMNS[feed]), f"table-{feed}", folders, trigger, "append", batch_fn=step)
 
 
 def start_rating_table(streams: dict[str, DataFrame], folders: StreamFolders,
@@ -149,8 +175,9 @@ def start_rating_table(streams: dict[str, DataFrame], folders: StreamFolders,
     A rating counts when its title was stored by a title dump earlier than its own dump.  If any rating of a title
     counts, its last one does, so only that one is held: it waits until the file that defines its title lands.
     """
-    return _start(_several(streams, ["titles", "ratings"]), "table-ratings", folders, trigger, "append",
-                  batch_fn=rating_batch(folders))
+    rows = {"titles": _rows_of(streams["titles"], "titles", ["title_id"]),
+            "ratings": _rows_of(streams["ratings"], "ratings", COLUMNS["ratings"])}
+    return _start(_several(rows), "table-ratings", folders, trigger, "append", batch_fn=_add_rows(folders, "rating_rows"))
 
 
 def _write_each_version(folder: str):
@@ -179,33 +206,10 @@ def start_row_counts(streams: dict[str, DataFrame], folders: StreamFolders,
               .agg(F.sum("data").cast("bigint").alias("rows_read"),
                    F.sum("malformed").cast("bigint").alias("rows_malformed"))
               .withColumn("rows_well_formed", F.col("rows_read") - F.col("rows_malformed")))
-    # Every micro-batch runs a task for each partition of the state, so the session's number is lowered while the stream
-    # takes it over.
-    conf, setting = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
-    partitions = conf.get(setting)
-    conf.set(setting, min(int(partitions), COUNT_PARTITIONS))
-    try:
+    # Every micro-batch runs a task for each partition of the state.  The stream takes the setting over as it starts.
+    with _setting(counts.sparkSession, "spark.sql.shuffle.partitions", lambda partitions: min(partitions, COUNT_PARTITIONS)):
         return _start(counts, "row-counts", folders, trigger, "complete",
                       batch_fn=_write_each_version(folders.table("row_counts")))
-    finally:
-        conf.set(setting, partitions)
-
-
-def link_batch(folders: StreamFolders, known_for: bool = True):
-    """The micro-batch step of the link stream (see :func:`start_links`)."""
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        _add_since(spark, folders, "title_since", _rows_of(batch, "titles"), batch_id)
-        _add_since(spark, folders, "name_since", _rows_of(batch, "names"), batch_id)
-        found = principal_candidates(_rows_of(batch, "principals"))
-        if known_for:
-            found = found.unionByName(known_for_candidates(_rows_of(batch, "names")))
-        _growing(spark, folders, "candidates").add(found.select(*LINK_COLUMNS, "dump_at"), batch_id)
-        batch.unpersist()
-
-    return step
 
 
 def start_links(streams: dict[str, DataFrame], folders: StreamFolders, trigger: dict = AVAILABLE_NOW,
@@ -217,16 +221,22 @@ def start_links(streams: dict[str, DataFrame], folders: StreamFolders, trigger:
     waits until the files that define its parents land.  A parent file landing late never admits a candidate its dump
     order rejects.  Without ``known_for`` the table holds the links of credits alone.
     """
-    return _start(_several(streams, ["titles", "names", "principals"]), "links", folders, trigger, "append",
-                  batch_fn=link_batch(folders, known_for))
+    rows = {"titles": _rows_of(streams["titles"], "titles", ["title_id"]),
+            "names": _rows_of(streams["names"], "names", ["name_id", "known_for_titles"]),
+            "principals": _rows_of(streams["principals"], "principals", ["title_id", "name_ids"])}
+    if not known_for:
+        rows["names"] = rows["names"].withColumn("known_for_titles", F.lit(None).cast("array<string>"))
+    return _start(_several(rows), "links", folders, trigger, "append", batch_fn=_add_rows(folders, "link_rows"))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries that stop by themselves (``availableNow``); raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
+    with _setting(SparkSession.active(), "spark.sql.sources.parallelPartitionDiscovery.threshold",
+                  lambda files: max(files, FILES_LISTED_DIRECTLY)):
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
 def current_table(spark: SparkSession, folders: StreamFolders, name: str) -> DataFrame | None:

@@ -16,11 +16,13 @@ batch id and the newest version is the current table.
 Growing tables: a table with one row per key would cost its whole size in every
 micro-batch if it were rewritten each time.  So each micro-batch only adds its
 own rows (:class:`GrowingTable`), and the rows that stay are picked now and then.
+Tables that one stream feeds share the rows added, so that a micro-batch is read
+and written once, by one job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +68,7 @@ def versions(spark: SparkSession, folder: str) -> list[int]:
 
 def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one version of a table; rewriting the same batch id replaces it."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/batch={batch_id}")
 
 
 def read_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
@@ -77,13 +79,23 @@ def read_version(spark: SparkSession, folder: str, before: int | None = None) ->
     return spark.read.parquet(f"{folder}/batch={ids[-1]}")
 
 
+def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one version of a table, unless an earlier attempt at the same batch finished it."""
+    done, files = file_system(df.sparkSession, f"{folder}/batch={batch_id}/_SUCCESS")
+    if not files.exists(done):
+        write_version(df, folder, batch_id)
+
+
 @dataclass(frozen=True)
 class GrowingTable:
     """A table in ``folder`` that micro-batches add rows to, with one row per ``keys``: the first by ``order``, or the last.
 
-    A micro-batch writes its own rows and reads no others.  After the 1st, 2nd, 4th, 8th and so on, the rows that stay are
-    picked from all so far and written too, which together costs about twice the last time.  Readers start from there and
-    pick from the rows added since.  A batch that runs again leaves what it had finished as it is.
+    A micro-batch writes its own rows and reads no others.  After the 4th, 16th, 64th and so on, the rows that stay are
+    picked from all so far and written too, which together costs about a third more than the last time.  Readers start from
+    there and pick from the rows added since.  A batch that runs again leaves what it had finished as it is.
+
+    Several tables can be made from the rows in one folder ``added``, which :func:`write_once` adds to; ``derive`` makes a
+    table's rows from those.
     """
 
     spark: SparkSession
@@ -91,24 +103,32 @@ class GrowingTable:
     keys: Sequence[str]
     order: Sequence[str]
     last: bool = False
+    added: str | None = None
+    derive: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def _added(self) -> str:
+        return self.added or f"{self.folder}/added"
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch."""
-        self._write(rows, "added", batch_id)
-        if batch_id & (batch_id + 1) == 0:
-            self._write(self.read(before=batch_id), "picked", batch_id)
+        write_once(rows, self._added, batch_id)
+        self.pick(batch_id)
 
-    def _write(self, rows: DataFrame, part: str, batch_id: int) -> None:
-        done, files = file_system(self.spark, f"{self.folder}/{part}/batch={batch_id}/_SUCCESS")
-        if not files.exists(done):
-            write_version(rows, f"{self.folder}/{part}", batch_id)
+    def pick(self, batch_id: int) -> None:
+        """Write the rows that stay, if it is time to after this micro-batch."""
+        count = batch_id + 1
+        if count > 1 and count & batch_id == 0 and count.bit_length() % 2:  # a power of four
+            write_once(self.read(before=batch_id), f"{self.folder}/picked", batch_id)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, None before the first micro-batch.  ``before`` passes over picks from that batch on."""
         picked = [v for v in versions(self.spark, f"{self.folder}/picked") if before is None or v < before][-1:]
-        added = [v for v in versions(self.spark, f"{self.folder}/added") if not picked or v > picked[0]]
-        paths = [f"{self.folder}/{part}/batch={v}" for part, found in (("picked", picked), ("added", added)) for v in found]
-        if not paths:
-            return None
-        rows = self.spark.read.parquet(*paths)
-        return pick_per_key(rows, self.keys, self.order, self.last) if added else rows
+        added = [v for v in versions(self.spark, self._added) if not picked or v > picked[0]]
+        rows = self.spark.read.parquet(f"{self.folder}/picked/batch={picked[0]}") if picked else None
+        if not added:
+            return rows
+        new = self.spark.read.parquet(*[f"{self._added}/batch={v}" for v in added])
+        if self.derive is not None:
+            new = self.derive(new)
+        return pick_per_key(new if rows is None else rows.unionByName(new), self.keys, self.order, self.last)

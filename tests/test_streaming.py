@@ -86,6 +86,23 @@ def test_micro_batches_write_in_proportion_to_their_rows(spark):
     assert spark.read.parquet(*written).count() <= 3 * files * titles
 
 
+def test_a_micro_batch_of_two_feeds_is_one_job(spark):
+    titles = feed_df(spark, "titles", [
+        (day(2), part, [f"tt{part}\tshort\tT\tT\t0\t\\N\t\\N\t\\N\t\\N"]) for part in range(20)])
+    ratings = feed_df(spark, "ratings", [(day(3), 0, ["tt1\t5.0\t5", "tt19\t6.0\t6", "tt20\t7.0\t7"])])
+    root = tempfile.mkdtemp(prefix="stream-")
+    folders = jobs.StreamFolders(output=os.path.join(root, "out"), checkpoints=os.path.join(root, "cp"))
+    streams = {}
+    for name, feed in (("titles", titles), ("ratings", ratings)):
+        _land(feed, os.path.join(root, name))
+        streams[name] = landed_lines(spark, os.path.join(root, name))
+    query = jobs.start_rating_table(streams, folders)
+    jobs.await_all([query])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+    table = jobs.current_table(spark, folders, "ratings")
+    assert sorted(map(tuple, table.collect())) == [("tt1", 5.0, 5), ("tt19", 6.0, 6)]
+
+
 def test_growing_table_keeps_one_row_per_key(spark):
     schema = "key string, at int, value string"
     loads = [[("a", 5, "a5"), ("a", 7, "a7"), (None, 5, "none")], [("a", 3, "a3"), ("c", 1, "c1")], [("a", 9, "a9"), ("b", 2, "b2")],
