@@ -407,8 +407,8 @@ def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     are accepted or refused as they were, and applies every line to the written
     tables by the merge operators.
     """
-    before = write_catalogue(Catalogue(spark, tables_dir), "loaded-once")
     cat = Catalogue(spark, tables_dir)
+    before = write_catalogue(cat, "loaded-once")  # which also stores the parents' first dumps, for both passes
     after = {
         "titles": insert_if_absent(before["titles"], cat.rows("titles"), ["title_id"], LOAD_ORDER),
         "names": insert_if_absent(before["names"], cat.rows("names"), ["name_id"], LOAD_ORDER),

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
+
 from builders import HEADERS, day, feed_df
 
 from reelmerge.plans import jobs
 from reelmerge.plans.catalogue import Catalogue
+from reelmerge.session import local_path, shared_dir
 from reelmerge.sources.dump_files import load_dump_directory, read_dump_files
 
 
@@ -91,3 +94,12 @@ def test_as_of_is_read_in_utc(spark):
             assert jobs.ratings_as_of(spark, folder, "2026-11-09 03:00:00").count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_second_pass_takes_the_stored_parents(spark):
+    written = os.path.join(local_path(shared_dir(spark)), "*-since-*")
+    before = set(glob.glob(written))
+    rows = jobs.reload_changes_nothing(spark, _tables(spark)).collect()
+    assert [r["table_name"] for r in rows] == ["titles", "names", "ratings", "links"]
+    assert all(r["rows_after"] == r["rows_before"] and r["changed_rows"] == 0 for r in rows)
+    assert set(glob.glob(written)) == before
