@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.functions import drop_trailing_cr, null_if_marker
 from reelmerge.session import new_location
-from reelmerge.sinks.tables import write_table
+from reelmerge.sinks.tables import write_table, write_tables
 
 # Published names of the dump files and the feeds they hold.
 PUBLISHED = {
@@ -138,7 +138,7 @@ def load_dump_directory(spark: SparkSession, path: str, dump_at: dt.datetime | N
     dropped.  Lines with fewer fields than their header are set aside.  The
     files are read once, whatever number of kinds they hold.  Header lines are
     read on the driver (one short string per kind).  Files of one kind must
-    share one header.
+    share one header.  The tables are written at the same time.
     """
     lines = read_dump_files(spark, path, dump_at).withColumn("kind", dump_kind("file_name"))
     fields = F.split(drop_trailing_cr("line"), "\t", -1)
@@ -153,13 +153,16 @@ def load_dump_directory(spark: SparkSession, path: str, dump_at: dt.datetime | N
         columns = row["headers"][0]
         data = lines.filter((F.col("kind") == row["kind"]) & (F.col("line_no") > 1))
         whole = F.size("fields") >= len(columns)
-        tables[row["kind"]] = write_table(data.filter(whole).select(
+        tables[row["kind"]] = data.filter(whole).select(
             "file_name", "line_no", "dump_at",
-            *[null_if_marker(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(columns)]), row["kind"])
+            *[null_if_marker(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(columns)])
         short = data.filter(~whole)
         malformed = short if malformed is None else malformed.unionByName(short)
     if malformed is not None:
-        write_table(malformed, "malformed-dump-lines")
+        with ThreadPoolExecutor(1) as pool:
+            refused = pool.submit(write_table, malformed, "malformed-dump-lines")
+            tables = write_tables(tables)
+            refused.result()
     return tables
 
 

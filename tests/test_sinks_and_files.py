@@ -7,12 +7,13 @@ import re
 import gzip
 import os
 import tempfile
+import threading
 
 import pytest
 
 from reelmerge.plans import jobs, reports
 from reelmerge.plans.catalogue import Catalogue
-from reelmerge.sinks import jdbc
+from reelmerge.sinks import jdbc, tables as written_tables
 from reelmerge.sinks.jdbc import export_tables
 from reelmerge.sources.dump_files import (
     dump_directory_rows,
@@ -62,6 +63,22 @@ def test_dump_directory_names_columns_from_header(spark):
         ("crew", "tt1"), ("episodes", "tt1"), ("episodes", "tt2")]
 
 
+def test_tables_of_a_dump_directory_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    _write(tmp_path, "title.episode.20261102T0000.p000.tsv", ["tconst\tparentTconst", "tt1\ttt0"])
+    _write(tmp_path, "title.crew.20261102T0000.p000.tsv", ["tconst\tdirectors", "tt1\tnm1"])
+    both, write, met = threading.Barrier(2, timeout=60), written_tables.write_table, []
+
+    def write_with_the_other(df, name):
+        both.wait()  # fails if the other table is not being written too
+        met.append(name)
+        return write(df, name)
+
+    monkeypatch.setattr(written_tables, "write_table", write_with_the_other)
+    tables = load_dump_directory(spark, str(tmp_path))
+    assert sorted(met) == ["title.crew", "title.episode"]
+    assert {name: table.count() for name, table in tables.items()} == {"title.crew": 1, "title.episode": 1}
+
+
 def test_jdbc_export_round_trip(spark):
     url = "jdbc:derby:memory:reelmerge_test;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
