@@ -246,7 +246,7 @@ def current_table(spark: SparkSession, folders: StreamFolders, name: str) -> Dat
     elif name == "links":
         table = _current_links(spark, folders)
     elif name in GROWING:
-        table = _growing(spark, folders, name).read()
+        table = _growing(spark, folders, name).read(columns=COLUMNS.get(name))
     else:
         return read_version(spark, folders.table(name))
     return None if table is None else table.select(*COLUMNS[name])
@@ -254,7 +254,7 @@ def current_table(spark: SparkSession, folders: StreamFolders, name: str) -> Dat
 
 def _current_ratings(spark: SparkSession, folders: StreamFolders) -> DataFrame | None:
     """The last rating of every title that an earlier dump stored."""
-    ratings = _growing(spark, folders, "last_ratings").read()
+    ratings = _growing(spark, folders, "last_ratings").read(columns=[*COLUMNS["ratings"], "dump_at"])
     if ratings is None:
         return None
     return ratings.join(_growing(spark, folders, "rated_titles").read(), "title_id").filter("since < dump_at")

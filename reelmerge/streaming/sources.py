@@ -121,8 +121,11 @@ class GrowingTable:
         if count > 1 and count & batch_id == 0 and count.bit_length() % 2:  # a power of four
             write_once(self.read(before=batch_id), f"{self.folder}/picked", batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, None before the first micro-batch.  ``before`` passes over picks from that batch on."""
+    def read(self, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame | None:
+        """The current rows, None before the first micro-batch.  ``before`` passes over picks from that batch on.
+
+        With ``columns`` only these are carried along with each key, which leaves less to shuffle.
+        """
         picked = [v for v in versions(self.spark, f"{self.folder}/picked") if before is None or v < before][-1:]
         added = [v for v in versions(self.spark, self._added) if not picked or v > picked[0]]
         rows = self.spark.read.parquet(f"{self.folder}/picked/batch={picked[0]}") if picked else None
@@ -131,4 +134,5 @@ class GrowingTable:
         new = self.spark.read.parquet(*[f"{self._added}/batch={v}" for v in added])
         if self.derive is not None:
             new = self.derive(new)
-        return pick_per_key(new if rows is None else rows.unionByName(new), self.keys, self.order, self.last)
+        values = columns and [c for c in columns if c not in self.keys]
+        return pick_per_key(new if rows is None else rows.unionByName(new), self.keys, self.order, self.last, values)

@@ -119,6 +119,14 @@ def test_growing_table_keeps_one_row_per_key(spark):
             assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.values(), key=str)
 
 
+def test_reading_some_columns_leaves_the_others_out_of_the_shuffle(spark):
+    table = GrowingTable(spark, tempfile.mkdtemp(prefix="growing-"), ["key"], ["at"])
+    table.add(spark.createDataFrame([("a", 5, "a5", "x"), ("a", 3, "a3", "y")], "key string, at int, value string, other string"), 0)
+    some = table.read(columns=["key", "value"])
+    assert list(map(tuple, some.collect())) == [("a", "a3")]
+    assert "other" not in some._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_row_counts_take_few_tasks_and_leave_the_session_as_it_was(spark):
     lines = feed_df(spark, "titles", [(day(2), 0, ["tt1\tshort\tOne\tOne\t0\t\\N\t\\N\t\\N\t\\N", "bad line"]), (day(9), 0, [])])
     root = tempfile.mkdtemp(prefix="stream-")
