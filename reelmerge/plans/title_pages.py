@@ -13,6 +13,8 @@ from reelmerge.sinks.tables import write_table
 # The lists of people in a record, by what links a person to the title.
 PEOPLE = {"principals": str(PRINCIPAL), "known_for": str(KNOWN_FOR), "directors": "director", "writers": "writer"}
 PERSON = "array<struct<name_id: string, primary_name: string>>"
+# Tables that records take lists from.  Loads only add rows to them.
+GROWING = ("links", "crew", "akas")
 
 
 def season_ratings(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -60,21 +62,31 @@ def title_records(tables: dict[str, DataFrame]) -> DataFrame:
 def changed_records(records: DataFrame, merged: Merged) -> DataFrame:
     """Records that a merge of new dumps adds to ``records`` or changes there, with ``change``.
 
-    Only titles that some change of a table names are looked at.  A record that ends as it began is left out.
+    ``records`` are those of the tables before the merge.  Only titles that some change of a table names are looked at,
+    and their stored lists are kept: people and alternative titles are gathered from new rows alone and added to them.
+    A record that ends as it began is left out.
     """
     touched = None
     for name, rows in merged.changes.items():
         if name != "names":  # stored people never change, and new ones come with a link
             touched = rows.select("title_id") if touched is None else touched.union(rows.select("title_id"))
     touched = write_table(touched.distinct(), "touched-titles")
-    tables = {name: table if name == "names" else table.join(touched, "title_id", "left_semi")
-              for name, table in merged.tables.items()}
+    tables = {}
+    for name, table in merged.tables.items():
+        if name in GROWING:
+            tables[name] = merged.changes[name].drop("change") if name in merged.changes else table.limit(0)
+        else:
+            tables[name] = table if name == "names" else table.join(touched, "title_id", "left_semi")
     new = title_records(tables)
-    values = [c for c in new.columns if c != "title_id"]
-    old = records.join(touched, "title_id", "left_semi").select("title_id", F.struct(*values).alias("_old"))
-    rows = new.join(old, "title_id", "left").filter(F.col("_old").isNull() | differs(F.struct(*values), F.col("_old")))
-    change = F.when(F.col("_old").isNull(), "inserted").otherwise("updated")
-    return rows.select("title_id", change.alias("change"), *values)
+    values = [c for c in new.columns if c not in tables["titles"].columns]  # the others of a stored title never change
+    old = records.select("title_id", F.struct(*values).alias("_old"))
+    stored = F.col("_old").isNotNull()
+    lists = {name: F.concat(f"_old.{name}", name) for name in PEOPLE}  # a new link's person is not in the stored list
+    lists["alternative_titles"] = F.array_union("_old.alternative_titles", "alternative_titles")
+    rows = new.join(old, "title_id", "left").withColumns(
+        {name: F.when(stored, F.array_sort(both)).otherwise(F.col(name)) for name, both in lists.items()})
+    rows = rows.filter(~stored | differs(F.struct(*values), F.col("_old")))
+    return rows.select("title_id", F.when(stored, "updated").otherwise("inserted").alias("change"), *new.columns[1:])
 
 
 def genre_charts(genres: DataFrame, titles: DataFrame, ratings: DataFrame, places: int = 250,

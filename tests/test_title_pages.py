@@ -9,6 +9,7 @@ from builders import day, feed_df
 from reelmerge.plans import jobs, title_pages
 from reelmerge.plans.catalogue import Catalogue
 from reelmerge.plans.stored import merge_dumps
+from reelmerge.sinks.tables import write_table
 
 
 def _title(key, kind="tvEpisode"):
@@ -78,6 +79,23 @@ def test_records_and_their_refresh(spark, cat):
     assert all(rows.isEmpty() for rows in again.changes.values())
 
 
+def test_refreshed_records_add_new_rows_to_the_stored_lists(spark):
+    """Links, crew and alternative titles that are stored are not gathered again."""
+    stored = jobs._record_tables(Catalogue(spark, feeds=_feeds(spark, lambda at: at < day(9))), "kept-lists")
+    records = write_table(title_pages.title_records(stored), "kept-records")
+    new = {"principals": [(day(9, 2), 0, ["tt1\tnm1,nm2,nm3", "tt3\tnm2,nm1,nm2"])], "names": [(day(9, 1), 0, ["nm3\tCy\t\\N\t\\N\t\\N\t\\N"])],
+           "akas": [(day(9, 3), 0, ["tt1\t7\tEins\t\\N\t\\N\t\\N\t\\N\t0", "tt2\t7\tEins\t\\N\t\\N\t\\N\t\\N\t0", "tt2\t8\tEins\t\\N\t\\N\t\\N\t\\N\t0"])],
+           "ratings": [(day(9, 4), 0, ["tt2\t\\N\t\\N", "tt4\t9.9\t0"])]}
+    merged = merge_dumps({feed: feed_df(spark, feed, files) for feed, files in new.items()}, stored)
+    changed = title_pages.changed_records(records, merged)
+    assert not any(f"kept-lists-{name}" in file for name in title_pages.GROWING for file in changed.inputFiles())
+    whole = {r["title_id"]: tuple(r) for r in title_pages.title_records(merged.tables).collect()}
+    before = {r["title_id"]: tuple(r) for r in records.collect()}
+    assert {r["title_id"]: (r["title_id"], *tuple(r)[2:]) for r in changed.collect()} == {
+        key: record for key, record in whole.items() if record != before[key]}
+    assert sorted(key for key in whole if whole[key] != before[key]) == ["tt1", "tt2", "tt3"]
+
+
 def test_records_read_titles_and_people_where_first_lines_are_stored(spark, cat):
     tables = jobs._record_tables(Catalogue(spark, feeds=_feeds(spark, lambda at: True)), "records")
     for name, firsts in (("titles", "title-firsts"), ("names", "name-firsts")):
