reload_changes_nothing: check ratings and links once for both passes

Symptom: The second pass parsed the rating, person and credit feeds again and checked every rating and link against the titles and people once more; for ratings it did so twice.
Evidence: With 0.10 GB of input, reload_changes_nothing read 38.0 million rows and shuffled 1060 MB; its tasks used 343 CPU seconds, 146 of them to work out the second pass's ratings and links.
Fix: What each load keeps is stored, and both passes apply it. Rows are counted as tables are written, not by reading them again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3204 -> 2280 s, shuffle 11.54 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.46 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 755 -> 503 MB; at 6 GB of input CPU 15650 -> 10118 s, shuffle 69.64 -> 53.01 GB, spill 6.58 -> 7.42 GB, read 23.47 -> 21.02 GB, longest task 67 -> 56 s, peak JVM execution memory of a task 1057 -> 1275 MB; with hot keys, at 1 GB of input CPU 3199 -> 2385 s, shuffle 11.54 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.46 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 755 -> 503 MB.

@@ -116,6 +116,16 @@ class Catalogue:
             self.__dict__[f"{kind}_firsts"] = firsts
             self.__dict__[f"{kind}_since"] = firsts.select(key, F.col("dump_at").alias("since"))
 
+    def pin_kept(self) -> None:
+        """Store the ratings and links that each load keeps, for jobs that use them more than once.
+
+        The parents should be stored before (:meth:`pin_parents`).  What the loads refuse is not in these tables.
+        """
+        links_kept = "title_ok AND name_ok"
+        for name, kept in (("ratings", "kept"), ("known_for", links_kept), ("principals", links_kept)):
+            rows = getattr(self, f"checked_{name}").filter(kept)
+            self.__dict__[f"checked_{name}"] = write_table(rows, f"kept-{name}")
+
     def continue_from(self, titles: DataFrame, names: DataFrame) -> None:
         """Plan the loads on top of stored tables: their titles and people are known from the start, and only others are new.
 

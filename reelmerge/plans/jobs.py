@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmerge.operators.links import LINK_COLUMNS
 from reelmerge.operators.merge import insert_if_absent, insert_new, pick_per_key, rows_differing, set_union, upsert
 from reelmerge.plans import people, reports, title_pages
 from reelmerge.plans.catalogue import NAME_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, Catalogue, load_kind
-from reelmerge.plans.stored import Merged, StoredCatalogue, merge_dumps
+from reelmerge.plans.stored import KEYS, Merged, StoredCatalogue, merge_dumps
 from reelmerge.functions import relation_code, strip_space
 from reelmerge.session import new_location
 from reelmerge.sinks import jdbc
@@ -262,10 +262,22 @@ def load_requested_tables(spark: SparkSession, tables_dir: str) -> dict[str, Dat
     return written
 
 
-def write_catalogue(cat: Catalogue, load: str) -> dict[str, DataFrame]:
-    """Write the title, person, rating and link tables of a catalogue."""
+def write_catalogue(cat: Catalogue, load: str, counts: dict[str, Observation] | None = None) -> dict[str, DataFrame]:
+    """Write the title, person, rating and link tables of a catalogue.
+
+    ``counts`` is for a catalogue that is loaded again: it takes the number of rows of each table, and what the loads keep
+    is stored for the next pass.
+    """
     cat.pin_parents()
-    return _written({"titles": cat.titles, "names": cat.names, "ratings": cat.ratings, "links": cat.links}, load)
+    if counts:
+        cat.pin_kept()
+    tables = {"titles": cat.titles, "names": cat.names, "ratings": cat.ratings, "links": cat.links}
+    return _written(_counted(tables, counts) if counts else tables, load)
+
+
+def _counted(tables: dict[str, DataFrame], counts: dict[str, Observation]) -> dict[str, DataFrame]:
+    """The tables, whose rows are counted as they are written."""
+    return {name: table.observe(counts[name], F.count(F.lit(1)).alias("rows")) for name, table in tables.items()}
 
 
 def in_one_table(tables: dict[str, DataFrame], columns: list[str]) -> DataFrame:
@@ -404,22 +416,22 @@ def reload_changes_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every dump a second time on top of complete tables and count what changes.
 
     The second pass keeps the parents' first dumps, so that ratings and links
-    are accepted or refused as they were, and applies every line to the written
-    tables by the merge operators.
+    are accepted or refused as they were.  It applies every title and person
+    line, and every rating and link that a load accepted, to the written tables
+    by the merge operators.
     """
     cat = Catalogue(spark, tables_dir)
-    before = write_catalogue(cat, "loaded-once")  # which also stores the parents' first dumps, for both passes
+    once, twice = ({name: Observation() for name in KEYS} for _ in range(2))
+    before = write_catalogue(cat, "loaded-once", once)
     after = {
         "titles": insert_if_absent(before["titles"], cat.rows("titles"), ["title_id"], LOAD_ORDER),
         "names": insert_if_absent(before["names"], cat.rows("names"), ["name_id"], LOAD_ORDER),
         "ratings": upsert(before["ratings"], cat.kept_ratings, ["title_id"], ["dump_at"]),
         "links": set_union(before["links"], cat.kept_links.select(*LINK_COLUMNS)),
     }
-    keys = {"titles": ["title_id"], "names": ["name_id"], "ratings": ["title_id"], "links": LINK_COLUMNS}
-    out = []
-    for name, table in before.items():
-        again = write_table(after[name], f"loaded-twice-{name}")
-        out.append((name, table.count(), again.count(), rows_differing(table, again, keys[name]).count()))
+    again = _written(_counted(after, twice), "loaded-twice")
+    out = [(name, once[name].get["rows"], twice[name].get["rows"], rows_differing(table, again[name], KEYS[name]).count())
+           for name, table in before.items()]
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
 

@@ -15,6 +15,7 @@ from reelmerge.plans import jobs
 from reelmerge.plans.catalogue import Catalogue
 from reelmerge.session import local_path, shared_dir
 from reelmerge.sources.dump_files import load_dump_directory, read_dump_files
+from reelmerge.sources.feeds import FEED_TABLES
 
 
 def _title(key, name="T"):
@@ -103,3 +104,30 @@ def test_a_second_pass_takes_the_stored_parents(spark):
     assert [r["table_name"] for r in rows] == ["titles", "names", "ratings", "links"]
     assert all(r["rows_after"] == r["rows_before"] and r["changed_rows"] == 0 for r in rows)
     assert set(glob.glob(written)) == before
+
+
+def test_a_second_pass_applies_what_the_first_kept(spark, monkeypatch):
+    """Ratings and links are checked against their parents once, not again for the second pass."""
+    files = {}
+
+    def noted(name, operator):
+        def run(target, source, *args):
+            files[name] = source.inputFiles()
+            return operator(target, source, *args)
+        return run
+
+    for name in ("upsert", "set_union"):
+        monkeypatch.setattr(jobs, name, noted(name, getattr(jobs, name)))
+    rows = {r["table_name"]: tuple(r)[1:] for r in jobs.reload_changes_nothing(spark, _tables(spark)).collect()}
+    assert files["upsert"] and all("kept-ratings" in file for file in files["upsert"])
+    assert files["set_union"] and all("kept-known_for" in f or "kept-principals" in f for f in files["set_union"])
+    tables = jobs.write_catalogue(Catalogue(spark, _tables(spark)), "counted")
+    assert rows == {name: (table.count(), table.count(), 0) for name, table in tables.items()}
+
+
+def test_a_second_pass_over_empty_feeds(spark):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for feed in ("titles", "names", "principals", "ratings"):
+        feed_df(spark, feed, []).write.parquet(f"{folder}/{FEED_TABLES[feed]}.parquet")
+    rows = jobs.reload_changes_nothing(spark, folder).collect()
+    assert [tuple(r)[1:] for r in rows] == [(0, 0, 0)] * 4
